@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import duckdb
@@ -26,9 +27,15 @@ def _norm(v):
             return None
         return round(v, 9) + 0.0
     if isinstance(v, pd.Timestamp):
-        return v.date().isoformat()
-    if hasattr(v, "isoformat"):
-        return v.isoformat()[:10] if not hasattr(v, "hour") else v.isoformat()
+        v = v.to_pydatetime()
+    if isinstance(v, datetime.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        if v.time() == datetime.time(0):
+            return v.date().isoformat()
+        return v.isoformat()
+    if isinstance(v, datetime.date):
+        return v.isoformat()
     if hasattr(v, "item"):
         return _norm(v.item())
     return v
