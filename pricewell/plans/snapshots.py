@@ -21,7 +21,7 @@ from pyspark.sql.utils import AnalysisException
 
 from pricewell.sources import feeds
 from pricewell.sources.deliveries import KNOWN_DATASETS, judge, record_fields, records_of
-from pricewell.sources.storage import output_dir
+from pricewell.sources.storage import output_dir, source_tag
 
 VERDICT_COLUMNS = ("delivery_id", "dataset_id", "fetched_at", "accepted", "reason", "n_records")
 
@@ -96,8 +96,9 @@ def raw_rows_df(records: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_store(spark: SparkSession) -> str:
-    return output_dir(spark, "snapshots")
+def snapshot_store(spark: SparkSession, root: str) -> str:
+    """The snapshot store for the delivery log under ``root``."""
+    return output_dir(spark, "snapshots", source_tag(root))
 
 
 def landed_ids(spark: SparkSession, store: str) -> DataFrame:
@@ -133,7 +134,7 @@ def read_snapshot_records(spark: SparkSession, store: str) -> DataFrame:
 def snapshot_landing(spark: SparkSession, root: str) -> DataFrame:
     """Judge every delivery and land the accepted ones; returns one verdict per delivery."""
     log = feeds.deliveries(spark, root)
-    land_snapshots(spark, log, snapshot_store(spark))
+    land_snapshots(spark, log, snapshot_store(spark, root))
     return verdicts_df(log)
 
 

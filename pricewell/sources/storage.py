@@ -8,6 +8,8 @@ temporary directory, so a lost executor can never take a result with it.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -48,6 +50,11 @@ def output_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "pricewell", *parts])
 
 
+def source_tag(root: str) -> str:
+    """A short stable name for an input folder, so outputs of different inputs never mix."""
+    return hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     """Replace the Parquet table at ``path`` with ``df``."""
     writer = df.write.mode("overwrite")
