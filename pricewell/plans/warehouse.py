@@ -180,3 +180,43 @@ def warehouse_inventory(spark: SparkSession, root: str) -> DataFrame:
         build_warehouse(spark, root, warehouse_path(spark))
         found = catalog_warehouse(spark)
     return inventory(spark, found)
+
+
+def _inventory_sql() -> str:
+    from pricewell.plans import clean as c
+    from pricewell.plans import marts as m
+    from pricewell.plans import star as s
+
+    sources = {
+        ("raw", "fuelprice"): ("fuel_price_feed", None),
+        ("raw", "cpi_headline"): ("cpi_national_feed", None),
+        ("raw", "cpi_state"): ("cpi_state_feed", None),
+        ("clean", "fuel_price"): (f"({c.CLEAN_FUEL_PRICE_SQL})", 4),
+        ("clean", "cpi_national"): (f"({c.CLEAN_CPI_NATIONAL_SQL})", 3),
+        ("clean", "cpi_state"): (f"({c.CLEAN_CPI_STATE_SQL})", 4),
+        ("marts", "dim_date"): (f"({s.DIM_DATE_SQL})", 5),
+        ("marts", "dim_division"): (f"({s.DIM_DIVISION_SQL})", 2),
+        ("marts", "dim_state"): (f"({s.DIM_STATE_SQL})", 2),
+        ("marts", "fact_cpi_national"): (f"({s.FACT_CPI_NATIONAL_SQL})", 3),
+        ("marts", "fact_cpi_state"): (f"({s.FACT_CPI_STATE_SQL})", 4),
+        ("marts", "fact_fuel_price"): (f"({s.FACT_FUEL_PRICE_SQL})", 4),
+        ("marts", "cpi_yoy_national"): (f"({m.CPI_YOY_NATIONAL_SQL})", 5),
+        ("marts", "cpi_yoy_state"): (f"({m.CPI_YOY_STATE_SQL})", 4),
+        ("marts", "fuel_monthly"): (f"({m.FUEL_MONTHLY_SQL})", 4),
+        ("marts", "transport_vs_fuel"): (f"({m.TRANSPORT_VS_FUEL_SQL})", 5),
+    }
+    parts = []
+    for (layer, name), (source, n_cols) in sources.items():
+        cols = (
+            str(n_cols)
+            if n_cols is not None
+            else f"(SELECT count(*) FROM duckdb_columns() WHERE table_name = '{source}')"
+        )
+        parts.append(
+            f"SELECT '{layer}' AS layer, '{name}' AS table_name, count(*) AS n_rows, "
+            f"CAST({cols} AS BIGINT) AS n_cols FROM {source}"
+        )
+    return " UNION ALL ".join(parts)
+
+
+WAREHOUSE_INVENTORY_SQL = _inventory_sql()
