@@ -6,6 +6,9 @@ code generation and never leave the JVM.
 
 from __future__ import annotations
 
+import sys
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +16,8 @@ from pyspark.sql import functions as F
 # Tabs and other control characters are not separators and are kept. \z is the
 # absolute end of input, so a trailing line break is never skipped over.
 _EDGE_SPACES = r"^\p{Zs}+|\p{Zs}+\z"
+# The same category as characters, derived from the Unicode database.
+SPACE_SEPARATORS = [chr(c) for c in range(sys.maxunicode + 1) if unicodedata.category(chr(c)) == "Zs"]
 
 
 def round_half_away(col: Column, decimals: int) -> Column:
@@ -37,8 +42,14 @@ def month_ordinal(date_col: Column) -> Column:
 
 
 def strip_space_separators(col: Column) -> Column:
-    """Remove leading and trailing Unicode space separators (incl. no-break space)."""
-    return F.regexp_replace(col, _EDGE_SPACES, "")
+    """Remove leading and trailing Unicode space separators (incl. no-break space).
+
+    Most values have none, so the regular expression only runs on values whose
+    first or last character is a separator; the test is two one-character
+    substrings and a set lookup.
+    """
+    edge = F.substring(col, 1, 1).isin(SPACE_SEPARATORS) | F.substring(col, -1, 1).isin(SPACE_SEPARATORS)
+    return F.when(edge, F.regexp_replace(col, _EDGE_SPACES, "")).otherwise(col)
 
 
 def exact_mean_rounded(col: Column, input_decimals: int = 2, output_decimals: int = 3) -> Column:
