@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewell.functions.columns import month_ordinal, pair_count, pearson_r, round_half_away
+from pricewell.functions.columns import exact_mean_rounded, month_ordinal, pair_count, pearson_r, round_half_away
 from pricewell.operators.ranking import top_k_per_group
 from pricewell.operators.timeseries import rows_at_latest, series_breaks
 from pricewell.plans import clean, marts, report, star
@@ -66,6 +66,23 @@ def state_inflation_spread_df(yoy_state: DataFrame) -> DataFrame:
     )
 
 
+def state_growth_dispersion_df(yoy_divisions: DataFrame) -> DataFrame:
+    """Per month and division: how far area growth rates spread around their mean."""
+    rows = yoy_divisions.where(F.col("yoy_pct").isNotNull())
+    per_cell = rows.groupBy("month_date", "division_code").agg(
+        F.count(F.lit(1)).cast("long").alias("n_states"),
+        exact_mean_rounded(F.col("yoy_pct"), 2, 3).alias("mean_yoy_pct"),
+        F.stddev_samp("yoy_pct").alias("_sd"),
+    )
+    return per_cell.select(
+        "month_date",
+        "division_code",
+        "n_states",
+        "mean_yoy_pct",
+        F.when(F.col("n_states") >= 2, round_half_away(F.col("_sd"), 4)).alias("stddev_yoy_pct"),
+    )
+
+
 def state_yoy_quantiles_approx_df(yoy_state: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     rows = yoy_state.where(F.col("yoy_pct").isNotNull())
     q = F.percentile_approx("yoy_pct", [0.25, 0.5, 0.75], accuracy)
@@ -156,6 +173,11 @@ def state_inflation_spread(spark: SparkSession, root: str) -> DataFrame:
     return state_inflation_spread_df(marts.cpi_yoy_state(spark, root))
 
 
+def state_growth_dispersion(spark: SparkSession, root: str) -> DataFrame:
+    """Per month and division: number of areas, mean and standard deviation of their growth."""
+    return state_growth_dispersion_df(marts.cpi_yoy_state_divisions(spark, root))
+
+
 def state_yoy_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     """Per month: approximate quartiles and median of area growth."""
     return state_yoy_quantiles_approx_df(marts.cpi_yoy_state(spark, root))
@@ -215,6 +237,16 @@ FROM (SELECT *, max(yoy_pct) OVER (PARTITION BY month_date) AS mx, min(yoy_pct)
 GROUP BY month_date
 """
 
+_MEAN3 = "CAST(round(yoy_pct * 100) AS BIGINT)"
+
+STATE_GROWTH_DISPERSION_SQL = f"""
+SELECT month_date, division_code, count(*) AS n_states,
+       sign(sum({_MEAN3})) * floor((2 * abs(sum({_MEAN3})) * 10 + count(*)) / (2 * count(*))) / 1000 AS mean_yoy_pct,
+       CASE WHEN count(*) >= 2 THEN round(stddev_samp(yoy_pct) * 10000) / 10000 END AS stddev_yoy_pct
+FROM ({marts.CPI_YOY_STATE_DIVISIONS_SQL}) WHERE yoy_pct IS NOT NULL
+GROUP BY month_date, division_code
+"""
+
 STATE_NATIONAL_CORRELATION_SQL = f"""
 WITH p AS (SELECT s.state_name, s.yoy_pct AS x, h.national_yoy_pct AS y
            FROM ({marts.CPI_YOY_STATE_SQL}) s LEFT JOIN ({_HEADLINE_SQL}) h USING (month_date))

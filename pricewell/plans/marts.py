@@ -26,6 +26,14 @@ def cpi_yoy_national_df(fact_national: DataFrame, dim_division: DataFrame) -> Da
     )
 
 
+def cpi_mom_national_df(fact_national: DataFrame, dim_division: DataFrame) -> DataFrame:
+    named = fact_national.join(F.broadcast(dim_division), "division_code", "inner")
+    grown = row_lag_growth(named, ["division_code"], "date_key", "cpi_index", out="mom_pct", periods=1)
+    return grown.select(
+        F.col("date_key").alias("month_date"), "division_code", "division_name", "cpi_index", "mom_pct"
+    )
+
+
 def state_all_items(clean_state: DataFrame) -> DataFrame:
     """All-items area rows. Equal to the area fact joined back to its names,
     since every clean name has a key; reading the clean table skips that join."""
@@ -72,6 +80,11 @@ def cpi_yoy_national(spark: SparkSession, root: str) -> DataFrame:
     return cpi_yoy_national_df(star.fact_cpi_national(spark, root), star.dim_division_df(spark))
 
 
+def cpi_mom_national(spark: SparkSession, root: str) -> DataFrame:
+    """Month-over-month growth of every national division series (previous row as base)."""
+    return cpi_mom_national_df(star.fact_cpi_national(spark, root), star.dim_division_df(spark))
+
+
 def cpi_yoy_state(spark: SparkSession, root: str) -> DataFrame:
     """Year-over-year all-items growth of every area."""
     return cpi_yoy_state_df(clean.clean_cpi_state(spark, root))
@@ -122,6 +135,12 @@ SELECT f.date_key AS month_date, f.division_code, d.division_name, f.cpi_index,
 FROM ({star.FACT_CPI_NATIONAL_SQL}) f JOIN ({star.DIM_DIVISION_SQL}) d USING (division_code)
 """
 
+CPI_MOM_NATIONAL_SQL = f"""
+SELECT f.date_key AS month_date, f.division_code, d.division_name, f.cpi_index,
+       {growth_sql('f.cpi_index', 'lag(f.cpi_index, 1) OVER (PARTITION BY f.division_code ORDER BY f.date_key)')} AS mom_pct
+FROM ({star.FACT_CPI_NATIONAL_SQL}) f JOIN ({star.DIM_DIVISION_SQL}) d USING (division_code)
+"""
+
 _STATE_OVERALL_SQL = f"""
 SELECT month_date, state_name, cpi_index FROM ({clean.CLEAN_CPI_STATE_SQL}) WHERE division_code = 'overall'
 """
