@@ -5,12 +5,12 @@ Every raw row is either the one kept for its key or dropped with the first
 reason that applies. Dropped rows are written unchanged to a quarantine table
 per feed, partitioned by reason.
 
-Duplicates are found without a per-key window: identical raw rows collapse
-into (row, copies) variants by an aggregate that combines before the shuffle,
-the kept variant of each key is the minimum of (winning value, raw fields),
-and each variant's surplus copies are written back out. Copies are expanded
-in chunks spread over all tasks, so a key re-sent millions of times never
-lands whole in one task.
+Duplicates are found on variants, not rows: identical raw rows collapse into
+(row, copies) variants by an aggregate that combines before the shuffle, so a
+key re-sent millions of times arrives as a handful of distinct versions. The
+kept version of each key is the first by (winning value, raw fields), and
+every other copy is written back out. Copies are expanded in chunks spread
+over all tasks, so a heavily repeated row never lands whole in one task.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricewell.functions.columns import strip_space_separators
@@ -38,7 +38,7 @@ class FeedRules:
     feed: str
     reasons: Sequence[tuple[str, Column]]  # (reason, condition) in order of precedence
     keys: Sequence[tuple[str, Column]]  # (name, cleaned key expression)
-    winner: Sequence[Column]  # smallest wins; must sort NULLs as the clean layer does
+    winner: Sequence[Column]  # smallest wins; must order the values as the clean layer does
 
 
 def _rules() -> list[FeedRules]:
@@ -114,17 +114,11 @@ def dropped_rows(raw: DataFrame, rules: FeedRules) -> DataFrame:
     key_names = [k for k, _ in rules.keys]
     variants = passing.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     variants = variants.select(*cols, "_copies", *[expr.alias(k) for k, expr in rules.keys])
-    winner = F.struct(*[w.alias(f"_w{i}") for i, w in enumerate(rules.winner)], *[F.col(c) for c in cols])
-    kept = variants.groupBy(*key_names).agg(F.min(winner).alias("_kept"))
-    on = reduce(lambda a, b: a & b, [variants[k].eqNullSafe(kept[k]) for k in key_names])
-    joined = variants.join(kept, on, "inner").select(
-        *[variants[c] for c in cols], variants["_copies"], winner.alias("_mine"), kept["_kept"]
-    )
-    surplus = joined.select(
-        *cols,
-        (F.col("_copies") - F.when(F.col("_mine").eqNullSafe(F.col("_kept")), F.lit(1)).otherwise(F.lit(0))).alias(
-            "_n"
-        ),
+    # Copies are already collapsed, so each key holds only its distinct raw versions.
+    order = [*[w.asc_nulls_first() for w in rules.winner], *[F.col(c).asc_nulls_first() for c in cols]]
+    first = F.row_number().over(Window.partitionBy(*key_names).orderBy(*order)) == 1
+    surplus = variants.select(
+        *cols, (F.col("_copies") - F.when(first, F.lit(1)).otherwise(F.lit(0))).alias("_n")
     )
     duplicates = expand_copies(surplus, "_n").withColumn("reason", F.lit("duplicate_key"))
     out = filtered.unionByName(duplicates)
