@@ -49,6 +49,7 @@ JOBS: dict[str, Job] = {
     "latest_division_snapshot": report.latest_division_snapshot,
     "fuel_latest_row": report.fuel_latest_row,
     "kpi_values": report.kpi_values,
+    "kpi_labels": report.kpi_labels,
     "division_list": report.division_list,
     "division_explorer": report.division_explorer,
     "fuel_prices_long": report.fuel_prices_long,

@@ -55,18 +55,3 @@ def keep_first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str])
     best = F.min(F.struct(*fields)).alias("_best")
     out = df.groupBy(*keys).agg(best)
     return out.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in [*order, *others]])
-
-
-def repeat_profile(df: DataFrame) -> DataFrame:
-    """One row: total rows and exact repeats (rows minus distinct rows, NULLs equal)."""
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    return per_row.agg(
-        F.sum("_copies").cast("long").alias("n_rows"),
-        (F.sum("_copies") - F.count(F.lit(1))).cast("long").alias("n_exact_repeats"),
-    )
-
-
-def repeated_key_count(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row: number of distinct keys held by more than one row (NULL parts equal)."""
-    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    return per_key.agg(F.count(F.when(F.col("_n") > 1, F.lit(1))).cast("long").alias("n_repeated_keys"))

@@ -23,7 +23,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricewell.functions.columns import strip_space_separators
-from pricewell.operators.cleaning import keep_record_type, repeat_profile, repeated_key_count
 from pricewell.plans import clean
 from pricewell.sources import feeds
 from pricewell.sources.storage import output_dir, write_table
@@ -154,27 +153,42 @@ def clean_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return write_quarantine(spark, root, quarantine_path(spark))
 
 
+def raw_repeat_profile(df: DataFrame, rules: FeedRules) -> DataFrame:
+    """One row: rows, exact repeats and repeated natural keys of one feed.
+
+    One aggregate collapses identical rows into (row, copies) variants; both
+    counts come from that small table, so the feed is scanned and shuffled once.
+    """
+    cols = df.columns
+    variants = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    has_key = F.col("date").isNotNull()
+    if rules.feed == "fuelprice":
+        has_key = has_key & (F.col("series_type").isNull() | (F.col("series_type") == F.lit("level")))
+    if rules.feed == "cpi_state":
+        has_key = has_key & F.col("state").isNotNull()
+    key_names = [k for k, _ in rules.keys]
+    per_key = (
+        variants.where(has_key)
+        .select(*[expr.alias(k) for k, expr in rules.keys], "_copies")
+        .groupBy(*key_names)
+        .agg(F.sum("_copies").alias("_n"))
+    )
+    repeated = per_key.agg(F.count(F.when(F.col("_n") > 1, F.lit(1))).alias("n")).select("n").scalar()
+    totals = variants.agg(
+        F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_distinct")
+    )
+    return totals.select(
+        F.lit(rules.feed).alias("feed"),
+        F.coalesce(F.col("_rows"), F.lit(0)).cast("long").alias("n_rows"),
+        (F.coalesce(F.col("_rows"), F.lit(0)) - F.col("_distinct")).cast("long").alias("n_exact_repeats"),
+        repeated.cast("long").alias("n_repeated_keys"),
+    )
+
+
 def dq_raw_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Per feed: rows, exact repeats and natural keys delivered more than once."""
     raw = _raw_feeds(spark, root)
-    out = []
-    for rules in _rules():
-        df = raw[rules.feed]
-        if rules.feed == "fuelprice":
-            keyed = keep_record_type(df, "series_type", "level")
-        else:
-            keyed = df
-        keyed = keyed.where(F.col("date").isNotNull())
-        if rules.feed == "cpi_state":
-            keyed = keyed.where(F.col("state").isNotNull())
-        keyed = keyed.select(*[expr.alias(k) for k, expr in rules.keys])
-        repeated = repeated_key_count(keyed, [k for k, _ in rules.keys]).select("n_repeated_keys").scalar()
-        out.append(
-            repeat_profile(df).select(
-                F.lit(rules.feed).alias("feed"), "n_rows", "n_exact_repeats", repeated.alias("n_repeated_keys")
-            )
-        )
-    return reduce(DataFrame.unionByName, out)
+    return reduce(DataFrame.unionByName, [raw_repeat_profile(raw[r.feed], r) for r in _rules()])
 
 
 # --- Oracle SQL ------------------------------------------------------------------

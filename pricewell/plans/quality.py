@@ -117,12 +117,14 @@ def check_referential_integrity(w: Warehouse) -> DataFrame:
     divisions = w["marts.dim_division"].select("division_code", F.lit(True).alias("_d"))
     dates = w["marts.dim_date"].select("date_key", F.lit(True).alias("_t"))
     # Dimension keys are unique, so each left join keeps one row per fact row.
-    # The division dimension is fourteen rows; the others are left to adaptive
-    # execution, which broadcasts them only when measured small.
+    # The division dimension is fourteen rows and the date dimension one row per
+    # observed day of the calendar span: both bounded, so both are broadcast.
+    # The area dimension grows with the data and is left to adaptive execution,
+    # which broadcasts it only when measured small.
     joined = (
         fact.join(states, "state_key", "left")
         .join(F.broadcast(divisions), "division_code", "left")
-        .join(dates, "date_key", "left")
+        .join(F.broadcast(dates), "date_key", "left")
     )
     orphan = F.col("_s").isNull() | F.col("_d").isNull() | F.col("_t").isNull()
     return _result(

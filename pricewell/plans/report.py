@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricewell.functions.columns import pair_count, pearson_r
+from pricewell.functions.formatting import price_label, signed_pct_label
 from pricewell.operators.ranking import global_row_number
 from pricewell.operators.timeseries import latest_row, rows_at_latest
 from pricewell.plans import marts, star
@@ -158,6 +159,14 @@ def kpi_values_df(
     return both.select("kpi", "value", F.col("value").isNotNull().alias("available"))
 
 
+def kpi_labels_df(kpis: DataFrame) -> DataFrame:
+    """Display text for each headline number: a signed percentage, or a price for RON97."""
+    label = F.when(F.col("kpi") == F.lit("ron97"), price_label(F.col("value"))).otherwise(
+        signed_pct_label(F.col("value"))
+    )
+    return kpis.select("kpi", label.alias("label"))
+
+
 def division_list_df(yoy_national: DataFrame) -> DataFrame:
     return yoy_national.select("division_code", "division_name").distinct()
 
@@ -257,6 +266,11 @@ def kpi_values(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def kpi_labels(spark: SparkSession, root: str) -> DataFrame:
+    """The dashboard's headline numbers as display labels (``+2.9%``, ``RM 3.47``, ``n/a``)."""
+    return kpi_labels_df(kpi_values(spark, root))
+
+
 def division_list(spark: SparkSession, root: str) -> DataFrame:
     """Division code and name pairs present in the national growth mart."""
     return division_list_df(marts.cpi_yoy_national(spark, root))
@@ -361,6 +375,13 @@ WITH s AS ({LATEST_DIVISION_SNAPSHOT_SQL}), f AS ({FUEL_LATEST_ROW_SQL}),
 SELECT kpi, value, value IS NOT NULL AS available FROM v
 """
 
+KPI_LABELS_SQL = f"""
+SELECT kpi, CASE WHEN value IS NULL THEN 'n/a'
+                 WHEN kpi = 'ron97' THEN printf('RM %.2f', round(value * 100) / 100 + 0.0)
+                 ELSE printf('%+.1f%%', round(value * 10) / 10 + 0.0) END AS label
+FROM ({KPI_VALUES_SQL})
+"""
+
 DIVISION_LIST_SQL = f"SELECT DISTINCT division_code, division_name FROM ({marts.CPI_YOY_NATIONAL_SQL})"
 
 DIVISION_EXPLORER_SQL = f"""

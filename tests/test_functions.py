@@ -117,3 +117,13 @@ def test_pearson_r_against_numpy_and_guards(spark):
     assert constant.agg(pearson_r(F.col("x"), F.col("y"))).collect()[0][0] is None
     single = spark.createDataFrame([(1.0, 2.0)], "x double, y double")
     assert single.agg(pearson_r(F.col("x"), F.col("y"))).collect()[0][0] is None
+
+
+def test_labels_round_before_formatting(spark):
+    from pricewell.functions.formatting import price_label, signed_pct_label
+
+    df = spark.createDataFrame([(0.25,), (-0.04,), (2.95,), (-1.25,), (None,)], "v double")
+    pct = [r[0] for r in df.select(signed_pct_label(F.col("v"))).collect()]
+    assert pct == ["+0.3%", "+0.0%", "+3.0%", "-1.3%", "n/a"]
+    price = [r[0] for r in df.select(price_label(F.col("v"))).collect()]
+    assert price == ["RM 0.25", "RM -0.04", "RM 2.95", "RM -1.25", "n/a"]

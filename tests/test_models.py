@@ -195,3 +195,28 @@ def test_global_row_number_matches_sorting(spark):
     got = sorted((r.k, r.state_name) for r in numbered.collect())
     expected = list(enumerate(sorted(names, key=lambda s: s.encode("utf-8")), start=1))
     assert got == expected
+
+
+def test_row_lag_equals_calendar_lag_on_gap_free_series(spark, small_root):
+    from pricewell.plans import areas
+
+    fact = star.fact_cpi_national_df(clean.clean_cpi_national_df(spark.read.parquet(f"{small_root}/cpi_national_feed.parquet")))
+    gaps = areas.series_gap_report_df(fact, spark.createDataFrame([], "month_date date, state_name string, division_code string, cpi_index double"))
+    broken = [r.division_code for r in gaps.collect()]
+    rows_based = marts.cpi_yoy_national_df(fact, star.dim_division_df(spark)).drop("division_name")
+    calendar = marts.cpi_yoy_calendar_df(fact)
+    gap_free = rows_based.where(~F.col("division_code").isin(broken))
+    assert gap_free.count() > 0
+    assert gap_free.exceptAll(calendar.where(~F.col("division_code").isin(broken))).count() == 0
+
+
+def test_cleaning_is_idempotent(spark, odd_root):
+    cleaned = clean.clean_cpi_state_df(spark.read.parquet(f"{odd_root}/cpi_state_feed.parquet"))
+    as_raw = cleaned.select(
+        F.col("month_date").cast("string").alias("date"),
+        F.col("state_name").alias("state"),
+        F.col("division_code").alias("division"),
+        F.col("cpi_index").alias("index"),
+    )
+    again = clean.clean_cpi_state_df(as_raw)
+    assert cleaned.exceptAll(again).count() == 0 and again.exceptAll(cleaned).count() == 0
