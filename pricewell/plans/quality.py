@@ -221,7 +221,7 @@ def dq_freshness(spark: SparkSession, root: str) -> DataFrame:
 
 def dq_suite(spark: SparkSession, root: str) -> DataFrame:
     """Build the warehouse, then run every check on the stored tables."""
-    built = build_warehouse(spark, root, warehouse_path(spark))
+    built = build_warehouse(spark, root, warehouse_path(spark, root))
     return run_suite(built)
 
 

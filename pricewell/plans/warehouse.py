@@ -9,6 +9,8 @@ file sizes when the planner decides what to broadcast.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pricewell.plans import clean, marts, star
 from pricewell.sources import feeds
-from pricewell.sources.storage import output_dir, write_table
+from pricewell.sources.storage import output_dir, source_tag, write_table
 
 LAYERS = {
     "raw": ("fuelprice", "cpi_headline", "cpi_state"),
@@ -71,30 +73,41 @@ class Warehouse:
         )
 
 
-def _add_marts(spark: SparkSession, t: dict[str, DataFrame], stage=None) -> None:
-    """Derive the marts from the clean tables in ``t``; ``stage`` may store each one."""
+def _mart_waves(spark: SparkSession, t: dict[str, DataFrame]) -> list[dict[str, Callable[[], DataFrame]]]:
+    """The marts in dependency order: every table of a wave needs only earlier waves."""
+    return [
+        {
+            "dim_division": lambda: star.dim_division_df(spark),
+            "dim_date": lambda: star.dim_date_df(t["clean.fuel_price"], t["clean.cpi_national"], t["clean.cpi_state"]),
+            "dim_state": lambda: star.dim_state_df(t["clean.cpi_state"]),
+            "fact_cpi_national": lambda: star.fact_cpi_national_df(t["clean.cpi_national"]),
+            "fact_fuel_price": lambda: star.fact_fuel_price_df(t["clean.fuel_price"]),
+            "cpi_yoy_state": lambda: marts.cpi_yoy_state_df(t["clean.cpi_state"]),
+        },
+        {
+            "fact_cpi_state": lambda: star.fact_cpi_state_df(t["clean.cpi_state"], t["marts.dim_state"]),
+            "cpi_yoy_national": lambda: marts.cpi_yoy_national_df(t["marts.fact_cpi_national"], t["marts.dim_division"]),
+            "fuel_monthly": lambda: marts.fuel_monthly_df(t["marts.fact_fuel_price"]),
+        },
+        {"transport_vs_fuel": lambda: marts.transport_vs_fuel_df(t["marts.cpi_yoy_national"], t["marts.fuel_monthly"])},
+    ]
 
-    def put(name: str, df: DataFrame) -> DataFrame:
-        t[f"marts.{name}"] = stage(name, df) if stage else df
-        return t[f"marts.{name}"]
 
-    put("dim_division", star.dim_division_df(spark))
-    put("dim_date", star.dim_date_df(t["clean.fuel_price"], t["clean.cpi_national"], t["clean.cpi_state"]))
-    dim_state = put("dim_state", star.dim_state_df(t["clean.cpi_state"]))
-    fact_national = put("fact_cpi_national", star.fact_cpi_national_df(t["clean.cpi_national"]))
-    put("fact_cpi_state", star.fact_cpi_state_df(t["clean.cpi_state"], dim_state))
-    fact_fuel = put("fact_fuel_price", star.fact_fuel_price_df(t["clean.fuel_price"]))
-    yoy = put("cpi_yoy_national", marts.cpi_yoy_national_df(fact_national, t["marts.dim_division"]))
-    put("cpi_yoy_state", marts.cpi_yoy_state_df(t["clean.cpi_state"]))
-    monthly = put("fuel_monthly", marts.fuel_monthly_df(fact_fuel))
-    put("transport_vs_fuel", marts.transport_vs_fuel_df(yoy, monthly))
+def _add_marts(spark: SparkSession, t: dict[str, DataFrame]) -> None:
+    """Derive the marts lazily from the clean tables in ``t``."""
+    for wave in _mart_waves(spark, t):
+        for name, make in wave.items():
+            t[f"marts.{name}"] = make()
 
 
-def build_warehouse(spark: SparkSession, root: str, path: str) -> Warehouse:
+def build_warehouse(spark: SparkSession, root: str, path: str, concurrent_writes: int = 4) -> Warehouse:
     """Write all sixteen tables under ``path/<layer>/<table>``, replacing any earlier build.
 
-    Each table is written with ``overwrite``, so a rerun after a stop rewrites
-    every table from the feeds and ends with the same contents.
+    Tables of one layer (or one dependency wave of the marts) are independent,
+    so their writes run as concurrent Spark jobs; each later wave reads the
+    stored tables of earlier ones. Every table is written with ``overwrite``,
+    so a rerun after a stop rewrites every table from the feeds and ends with
+    the same contents.
     """
 
     def store(layer: str, name: str, df: DataFrame) -> DataFrame:
@@ -103,29 +116,45 @@ def build_warehouse(spark: SparkSession, root: str, path: str) -> Warehouse:
         register_table(spark, layer, name, target)
         return spark.read.parquet(target)
 
+    def run_wave(layer: str, wave: dict[str, Callable[[], DataFrame]]) -> None:
+        with ThreadPoolExecutor(max_workers=concurrent_writes) as pool:
+            futures = {name: pool.submit(lambda n=name, m=make: store(layer, n, m())) for name, make in wave.items()}
+            for name, future in futures.items():
+                t[f"{layer}.{name}"] = future.result()
+
     t: dict[str, DataFrame] = {}
-    raw = {
-        "fuelprice": feeds.fuel_price(spark, root),
-        "cpi_headline": feeds.cpi_national(spark, root),
-        "cpi_state": feeds.cpi_state(spark, root),
-    }
-    for name, df in raw.items():
-        t[f"raw.{name}"] = store("raw", name, df)
-    t["clean.fuel_price"] = store("clean", "fuel_price", clean.clean_fuel_price_df(t["raw.fuelprice"]))
-    t["clean.cpi_national"] = store("clean", "cpi_national", clean.clean_cpi_national_df(t["raw.cpi_headline"]))
-    t["clean.cpi_state"] = store("clean", "cpi_state", clean.clean_cpi_state_df(t["raw.cpi_state"]))
-    _add_marts(spark, t, stage=lambda name, df: store("marts", name, df))
+    run_wave(
+        "raw",
+        {
+            "fuelprice": lambda: feeds.fuel_price(spark, root),
+            "cpi_headline": lambda: feeds.cpi_national(spark, root),
+            "cpi_state": lambda: feeds.cpi_state(spark, root),
+        },
+    )
+    run_wave(
+        "clean",
+        {
+            "fuel_price": lambda: clean.clean_fuel_price_df(t["raw.fuelprice"]),
+            "cpi_national": lambda: clean.clean_cpi_national_df(t["raw.cpi_headline"]),
+            "cpi_state": lambda: clean.clean_cpi_state_df(t["raw.cpi_state"]),
+        },
+    )
+    for wave in _mart_waves(spark, t):
+        run_wave("marts", wave)
     return Warehouse(t)
 
 
 def register_table(spark: SparkSession, layer: str, name: str, target: str) -> None:
-    """Expose a stored table in the catalog as ``layer.name`` (an external table)."""
+    """Point the catalog's ``layer.name`` at the stored table (an external table).
+
+    An existing entry is re-pointed, so the catalog always names the latest
+    build; dropping an external table's entry leaves its files alone.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
     qualified = f"{layer}.{name}"
     if spark.catalog.tableExists(qualified):
-        spark.catalog.refreshTable(qualified)
-    else:
-        spark.catalog.createTable(qualified, path=target, source="parquet")
+        spark.sql(f"DROP TABLE {qualified}")
+    spark.catalog.createTable(qualified, path=target, source="parquet")
 
 
 def catalog_warehouse(spark: SparkSession) -> Warehouse | None:
@@ -160,24 +189,34 @@ def inventory(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     return out
 
 
-def warehouse_path(spark: SparkSession) -> str:
-    return output_dir(spark, "warehouse")
+def warehouse_path(spark: SparkSession, root: str) -> str:
+    """Where the warehouse built from the feeds under ``root`` is stored."""
+    return output_dir(spark, "warehouse", source_tag(root))
 
 
 def warehouse_build(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild the warehouse from the feeds and list what was written."""
-    built = build_warehouse(spark, root, warehouse_path(spark))
+    built = build_warehouse(spark, root, warehouse_path(spark, root))
     return inventory(spark, built)
 
 
+def _built_from(spark: SparkSession, found: Warehouse, root: str) -> bool:
+    """Whether the catalog's warehouse is the one stored for ``root``."""
+    probe = found.tables.get("raw.cpi_state")
+    if probe is None:
+        return False
+    files = probe.inputFiles()
+    return bool(files) and all(warehouse_path(spark, root) in f for f in files[:1])
+
+
 def warehouse_inventory(spark: SparkSession, root: str) -> DataFrame:
     """List the tables found in the raw, clean and marts databases.
 
     When the session's catalog holds no warehouse yet, it is built first.
     """
     found = catalog_warehouse(spark)
-    if found is None:
-        build_warehouse(spark, root, warehouse_path(spark))
+    if found is None or not _built_from(spark, found, root):
+        build_warehouse(spark, root, warehouse_path(spark, root))
         found = catalog_warehouse(spark)
     return inventory(spark, found)
 
