@@ -156,8 +156,9 @@ def clean_quarantine(spark: SparkSession, root: str) -> DataFrame:
 def raw_repeat_profile(df: DataFrame, rules: FeedRules) -> DataFrame:
     """One row: rows, exact repeats and repeated natural keys of one feed.
 
-    One aggregate collapses identical rows into (row, copies) variants; both
-    counts come from that small table, so the feed is scanned and shuffled once.
+    Identical rows collapse into (row, copies) variants, variants roll up per
+    natural key, and one last aggregate reads all three counts off that small
+    table: the feed is scanned and shuffled once.
     """
     cols = df.columns
     variants = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
@@ -168,20 +169,22 @@ def raw_repeat_profile(df: DataFrame, rules: FeedRules) -> DataFrame:
         has_key = has_key & F.col("state").isNotNull()
     key_names = [k for k, _ in rules.keys]
     per_key = (
-        variants.where(has_key)
-        .select(*[expr.alias(k) for k, expr in rules.keys], "_copies")
-        .groupBy(*key_names)
-        .agg(F.sum("_copies").alias("_n"))
+        variants.select(
+            has_key.alias("_has_key"), *[F.when(has_key, expr).alias(k) for k, expr in rules.keys], "_copies"
+        )
+        .groupBy("_has_key", *key_names)
+        .agg(F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_variants"))
     )
-    repeated = per_key.agg(F.count(F.when(F.col("_n") > 1, F.lit(1))).alias("n")).select("n").scalar()
-    totals = variants.agg(
-        F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_distinct")
+    totals = per_key.agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias("_rows"),
+        F.coalesce(F.sum("_variants"), F.lit(0)).alias("_variants"),
+        F.count(F.when(F.col("_has_key") & (F.col("_rows") > 1), F.lit(1))).alias("_repeated"),
     )
     return totals.select(
         F.lit(rules.feed).alias("feed"),
-        F.coalesce(F.col("_rows"), F.lit(0)).cast("long").alias("n_rows"),
-        (F.coalesce(F.col("_rows"), F.lit(0)) - F.col("_distinct")).cast("long").alias("n_exact_repeats"),
-        repeated.cast("long").alias("n_repeated_keys"),
+        F.col("_rows").cast("long").alias("n_rows"),
+        (F.col("_rows") - F.col("_variants")).cast("long").alias("n_exact_repeats"),
+        F.col("_repeated").cast("long").alias("n_repeated_keys"),
     )
 
 
