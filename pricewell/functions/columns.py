@@ -10,6 +10,7 @@ import sys
 import unicodedata
 
 from pyspark.sql import Column
+from pyspark.sql.window import WindowSpec
 from pyspark.sql import functions as F
 
 # Unicode space separators (general category Zs) at either end of a string.
@@ -52,17 +53,21 @@ def strip_space_separators(col: Column) -> Column:
     return F.when(edge, F.regexp_replace(col, _EDGE_SPACES, "")).otherwise(col)
 
 
-def exact_mean_rounded(col: Column, input_decimals: int = 2, output_decimals: int = 3) -> Column:
+def exact_mean_rounded(
+    col: Column, input_decimals: int = 2, output_decimals: int = 3, window: WindowSpec | None = None
+) -> Column:
     """Aggregate: exact mean of values with ``input_decimals`` places, rounded half away.
 
     Values are summed as whole numbers of their smallest unit, so the sum does
     not depend on the order in which partial sums meet. The quotient is rounded
     with integer arithmetic: ``floor((2|S|k + n) / 2n)`` with the sign of ``S``.
-    NULL when no value is present.
+    NULL when no value is present. With ``window`` it is a window function.
     """
     units = F.round(col * F.lit(float(10**input_decimals)), 0).cast("long")
     total = F.sum(units)
     n = F.count(col)
+    if window is not None:
+        total, n = total.over(window), n.over(window)
     shift = 10 ** (output_decimals - input_decimals)
     numerator = F.lit(2) * F.abs(total) * F.lit(shift) + n
     quotient = F.floor(numerator / (F.lit(2) * n))

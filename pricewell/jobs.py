@@ -33,11 +33,13 @@ JOBS: dict[str, Job] = {
     "cpi_yoy_state_divisions": marts.cpi_yoy_state_divisions,
     "cpi_yoy_calendar": marts.cpi_yoy_calendar,
     "cpi_yoy_state_calendar": marts.cpi_yoy_state_calendar,
+    "cpi_yoy_state_divisions_calendar": marts.cpi_yoy_state_divisions_calendar,
     "fuel_monthly": marts.fuel_monthly,
     "transport_vs_fuel": marts.transport_vs_fuel,
     # report and dashboard
     "headline_series": report.headline_series,
     "headline_latest": report.headline_latest,
+    "headline_moving_average": report.headline_moving_average,
     "division_latest_ranking": report.division_latest_ranking,
     "state_latest_ranking": report.state_latest_ranking,
     "fuel_price_history": report.fuel_price_history,
@@ -59,6 +61,7 @@ JOBS: dict[str, Job] = {
     "price_peak": fuel.price_peak,
     "price_plateau_runs": fuel.price_plateau_runs,
     "fuel_change_reconciliation": fuel.fuel_change_reconciliation,
+    "fuel_weekly_changes": fuel.fuel_weekly_changes,
     # area analytics
     "state_explorer": areas.state_explorer,
     "state_inflation_spread": areas.state_inflation_spread,

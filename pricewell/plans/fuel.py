@@ -70,6 +70,31 @@ def price_plateau_runs_df(fact_fuel: DataFrame, fuel: str, min_length: int = 4)
     )
 
 
+def level_steps(clean_fuel: DataFrame) -> DataFrame:
+    """Per clean date and fuel: the price, the previous clean date's price and the change.
+
+    The change is rounded half away from zero to 2 decimals and is NULL when
+    either price is missing or there is no earlier clean date.
+    """
+    w = Window.orderBy("price_date")
+    rows = clean_fuel.select(
+        F.col("price_date").alias("date"),
+        *[F.struct(F.col(col).alias("price"), F.lag(col).over(w).alias("previous")).alias(name) for name, col in FUELS.items()],
+    )
+    long = rows.unpivot("date", list(FUELS), "fuel", "_p")
+    return long.select(
+        "date",
+        "fuel",
+        F.col("_p.price").alias("price"),
+        F.col("_p.previous").alias("previous_price"),
+        round_half_away(F.col("_p.price") - F.col("_p.previous"), 2).alias("change"),
+    )
+
+
+def fuel_weekly_changes_df(clean_fuel: DataFrame) -> DataFrame:
+    return level_steps(clean_fuel)
+
+
 def fuel_change_reconciliation_df(raw_fuel: DataFrame, clean_fuel: DataFrame) -> DataFrame:
     """Delivered weekly changes that disagree with consecutive clean levels."""
     changes = raw_fuel.where(
@@ -80,15 +105,7 @@ def fuel_change_reconciliation_df(raw_fuel: DataFrame, clean_fuel: DataFrame) ->
         .where(F.col("delivered_change").isNotNull())
         .distinct()
     )
-    w = Window.orderBy("price_date")
-    steps = clean_fuel.select(
-        F.col("price_date").alias("date"),
-        *[
-            round_half_away(F.col(col) - F.lag(col).over(w), 2).alias(name)
-            for name, col in FUELS.items()
-        ],
-    )
-    level = steps.unpivot("date", list(FUELS), "fuel", "level_change")
+    level = level_steps(clean_fuel).select("date", "fuel", F.col("change").alias("level_change"))
     joined = delivered.join(level, ["date", "fuel"], "left")
     disagree = F.col("level_change").isNull() | (
         F.abs(F.col("level_change") - F.col("delivered_change")) > F.lit(CHANGE_TOLERANCE)
@@ -116,6 +133,11 @@ def price_plateau_runs(spark: SparkSession, root: str) -> DataFrame:
     return price_plateau_runs_df(star.fact_fuel_price(spark, root), "ron95_rm")
 
 
+def fuel_weekly_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Per clean observation date and fuel: price, previous price and the change between them."""
+    return fuel_weekly_changes_df(clean.clean_fuel_price(spark, root))
+
+
 def fuel_change_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Delivered weekly changes that disagree with the clean level differences."""
     raw = feeds.fuel_price(spark, root)
@@ -150,6 +172,17 @@ SELECT 'ron95_rm' AS fuel, min(ron95_rm) AS price, min(date_key) AS start_date,
 FROM r GROUP BY run HAVING count(*) >= 4
 """
 
+FUEL_WEEKLY_CHANGES_SQL = f"""
+WITH c AS ({clean.CLEAN_FUEL_PRICE_SQL}),
+     s AS (SELECT price_date AS date, ron95_rm, ron97_rm, diesel_rm,
+                  lag(ron95_rm) OVER (ORDER BY price_date) AS p95,
+                  lag(ron97_rm) OVER (ORDER BY price_date) AS p97,
+                  lag(diesel_rm) OVER (ORDER BY price_date) AS pd FROM c)
+SELECT date, 'ron95' AS fuel, ron95_rm AS price, p95 AS previous_price, round((ron95_rm - p95) * 100) / 100 AS change FROM s
+UNION ALL SELECT date, 'ron97', ron97_rm, p97, round((ron97_rm - p97) * 100) / 100 FROM s
+UNION ALL SELECT date, 'diesel', diesel_rm, pd, round((diesel_rm - pd) * 100) / 100 FROM s
+"""
+
 FUEL_CHANGE_RECONCILIATION_SQL = f"""
 WITH ch AS (SELECT DISTINCT * FROM (
         SELECT CAST(date AS DATE) AS date, 'ron95' AS fuel, ron95 AS delivered_change FROM fuel_price_feed

@@ -61,6 +61,12 @@ def cpi_yoy_state_calendar_df(clean_state: DataFrame) -> DataFrame:
     return grown.select("month_date", "state_name", "cpi_index", "yoy_pct")
 
 
+def cpi_yoy_state_divisions_calendar_df(clean_state: DataFrame) -> DataFrame:
+    known = clean_state.where(star.known_division())
+    grown = calendar_lag_growth(known, ["state_name", "division_code"], "month_date", "cpi_index")
+    return grown.select("month_date", "state_name", "division_code", "cpi_index", "yoy_pct")
+
+
 def fuel_monthly_df(fact_fuel: DataFrame) -> DataFrame:
     return monthly_mean(fact_fuel, "date_key", list(clean.FUEL_COLUMNS))
 
@@ -105,6 +111,11 @@ def cpi_yoy_state_calendar(spark: SparkSession, root: str) -> DataFrame:
     return cpi_yoy_state_calendar_df(clean.clean_cpi_state(spark, root))
 
 
+def cpi_yoy_state_divisions_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """Growth of every area and known division series against the same calendar month a year earlier."""
+    return cpi_yoy_state_divisions_calendar_df(clean.clean_cpi_state(spark, root))
+
+
 def fuel_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Monthly exact mean of each fuel price, rounded to 3 decimals."""
     return fuel_monthly_df(star.fact_fuel_price(spark, root))
@@ -174,6 +185,19 @@ LEFT JOIN ({_STATE_OVERALL_SQL}) b
  AND year(b.month_date) * 12 + month(b.month_date) = year(f.month_date) * 12 + month(f.month_date) - 12
 """
 
+_STATE_KNOWN_SQL = f"""
+SELECT month_date, state_name, division_code, cpi_index FROM ({clean.CLEAN_CPI_STATE_SQL})
+WHERE division_code IN ({", ".join("'" + c + "'" for c in star.DIVISION_CODES)})
+"""
+
+CPI_YOY_STATE_DIVISIONS_CALENDAR_SQL = f"""
+SELECT f.month_date, f.state_name, f.division_code, f.cpi_index, {growth_sql('f.cpi_index', 'b.cpi_index')} AS yoy_pct
+FROM ({_STATE_KNOWN_SQL}) f
+LEFT JOIN ({_STATE_KNOWN_SQL}) b
+  ON b.state_name = f.state_name AND b.division_code = f.division_code
+ AND year(b.month_date) * 12 + month(b.month_date) = year(f.month_date) * 12 + month(f.month_date) - 12
+"""
+
 FUEL_MONTHLY_SQL = f"""
 SELECT CAST(date_trunc('month', date_key) AS DATE) AS month_date,
        {exact_mean_sql('ron95_rm')} AS ron95_rm,

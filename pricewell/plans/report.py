@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricewell.functions.columns import pair_count, pearson_r
+from pricewell.functions.columns import exact_mean_rounded, pair_count, pearson_r
 from pricewell.functions.formatting import price_label, signed_pct_label
 from pricewell.operators.ranking import global_row_number
 from pricewell.operators.timeseries import latest_row, rows_at_latest
@@ -38,6 +38,23 @@ def headline_series_df(yoy_national: DataFrame, start: str = HEADLINE_START) ->
     ).select("month_date", "yoy_pct")
 
 
+def headline_moving_average_df(yoy_national: DataFrame, window_rows: int = 3) -> DataFrame:
+    """Headline growth with its trailing mean over the last ``window_rows`` readings.
+
+    One series, one row per month: the window runs over the calendar span,
+    not over the data volume. The mean is exact (2-decimal growth summed in
+    hundredths) and rounded half away from zero to 3 decimals; NULL until
+    ``window_rows`` readings exist.
+    """
+    series = yoy_national.where(
+        (F.col("division_code") == F.lit(star.ALL_ITEMS)) & F.col("yoy_pct").isNotNull()
+    ).select("month_date", "yoy_pct")
+    w = Window.partitionBy().orderBy("month_date").rowsBetween(-(window_rows - 1), Window.currentRow)
+    mean = exact_mean_rounded(F.col("yoy_pct"), 2, 3, window=w)
+    filled = F.count(F.lit(1)).over(w)
+    return series.select("month_date", "yoy_pct", F.when(filled == window_rows, mean).alias("avg_3m_yoy_pct"))
+
+
 def headline_latest_df(yoy_national: DataFrame, start: str = HEADLINE_START) -> DataFrame:
     return latest_row(headline_series_df(yoy_national, start), "month_date")
 
@@ -203,6 +220,11 @@ def headline_series(spark: SparkSession, root: str) -> DataFrame:
     return headline_series_df(marts.cpi_yoy_national(spark, root))
 
 
+def headline_moving_average(spark: SparkSession, root: str) -> DataFrame:
+    """Headline growth with its three-month trailing mean."""
+    return headline_moving_average_df(marts.cpi_yoy_national(spark, root))
+
+
 def headline_latest(spark: SparkSession, root: str) -> DataFrame:
     """The newest non-NULL all-items growth reading."""
     return headline_latest_df(marts.cpi_yoy_national(spark, root))
@@ -298,6 +320,17 @@ SELECT month_date, yoy_pct FROM ({marts.CPI_YOY_NATIONAL_SQL})
 WHERE division_code = 'overall' AND month_date >= DATE '{HEADLINE_START}' AND yoy_pct IS NOT NULL
 """
 
+HEADLINE_MOVING_AVERAGE_SQL = f"""
+WITH h AS (SELECT month_date, yoy_pct FROM ({marts.CPI_YOY_NATIONAL_SQL})
+           WHERE division_code = 'overall' AND yoy_pct IS NOT NULL),
+     w AS (SELECT month_date, yoy_pct,
+                  sum(CAST(round(yoy_pct * 100) AS BIGINT)) OVER (ORDER BY month_date ROWS 2 PRECEDING) AS s,
+                  count(*) OVER (ORDER BY month_date ROWS 2 PRECEDING) AS n FROM h)
+SELECT month_date, yoy_pct,
+       CASE WHEN n = 3 THEN sign(s) * floor((2 * abs(s) * 10 + n) / (2 * n)) / 1000 END AS avg_3m_yoy_pct
+FROM w
+"""
+
 HEADLINE_LATEST_SQL = f"SELECT * FROM ({HEADLINE_SERIES_SQL}) ORDER BY month_date DESC LIMIT 1"
 
 DIVISION_LATEST_RANKING_SQL = f"""

@@ -1,6 +1,6 @@
 """Snapshot landing, last-good snapshot selection and raw record scans.
 
-Every fetch of a dataset is judged on its body. Accepted payloads are landed
+Every fetch of a dataset is validated on its body. Accepted payloads are landed
 as immutable snapshot versions: their records are appended to a store
 partitioned by dataset, one version per delivery id, and a delivery already
 in the store is never written again, so reruns after a stop land nothing
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from pricewell.sources import feeds
-from pricewell.sources.deliveries import KNOWN_DATASETS, judge, record_fields, records_of
+from pricewell.sources.deliveries import KNOWN_DATASETS, record_fields, records_of, validate_deliveries
 from pricewell.sources.storage import output_dir, source_tag
 
 VERDICT_COLUMNS = ("delivery_id", "dataset_id", "fetched_at", "accepted", "reason", "n_records")
@@ -28,9 +28,9 @@ VERDICT_COLUMNS = ("delivery_id", "dataset_id", "fetched_at", "accepted", "reaso
 
 def verdicts_df(deliveries: DataFrame) -> DataFrame:
     """One verdict per distinct delivery id."""
-    judged = judge(deliveries.select("delivery_id", "dataset_id", "fetched_at", "payload")).drop("payload")
+    checked = validate_deliveries(deliveries.select("delivery_id", "dataset_id", "fetched_at", "payload")).drop("payload")
     # Copies are identical rows, so min() of each column is the copy's value.
-    per_delivery = judged.groupBy("delivery_id").agg(
+    per_delivery = checked.groupBy("delivery_id").agg(
         *[F.min(c).alias(c) for c in VERDICT_COLUMNS if c != "delivery_id"]
     )
     return per_delivery.select(*VERDICT_COLUMNS)
@@ -115,8 +115,8 @@ def land_snapshots(spark: SparkSession, deliveries: DataFrame, store: str) -> No
     that stopped before committing left no visible files, so a rerun lands
     exactly the deliveries still missing.
     """
-    judged = judge(deliveries.select("delivery_id", "dataset_id", "fetched_at", "payload"))
-    fresh = judged.where(F.col("accepted")).join(landed_ids(spark, store), "delivery_id", "left_anti")
+    checked = validate_deliveries(deliveries.select("delivery_id", "dataset_id", "fetched_at", "payload"))
+    fresh = checked.where(F.col("accepted")).join(landed_ids(spark, store), "delivery_id", "left_anti")
     one_copy = fresh.dropDuplicates(["delivery_id"])
     records = snapshot_records_df(one_copy).withColumn("record", F.to_json(F.col("record")))
     records.write.mode("append").partitionBy("dataset_id").parquet(store)
@@ -132,7 +132,7 @@ def read_snapshot_records(spark: SparkSession, store: str) -> DataFrame:
 
 
 def snapshot_landing(spark: SparkSession, root: str) -> DataFrame:
-    """Judge every delivery and land the accepted ones; returns one verdict per delivery."""
+    """Validate every delivery and land the accepted ones; returns one verdict per delivery."""
     log = feeds.deliveries(spark, root)
     land_snapshots(spark, log, snapshot_store(spark, root))
     return verdicts_df(log)

@@ -38,7 +38,7 @@ def records_of(value: Column) -> Column:
     return F.try_variant_get(value, "$", "array<variant>")
 
 
-def judge(df: DataFrame, payload: str = "payload", dataset: str = "dataset_id") -> DataFrame:
+def validate_deliveries(df: DataFrame, payload: str = "payload", dataset: str = "dataset_id") -> DataFrame:
     """Add ``accepted``, ``reason`` and ``n_records`` to each delivery row.
 
     ``reason`` is the first that applies of unknown_dataset, no_body, not_json,
@@ -57,9 +57,9 @@ def judge(df: DataFrame, payload: str = "payload", dataset: str = "dataset_id")
         .when(n == 0, F.lit("empty_array"))
         .when(~all_objects, F.lit("not_object"))
     )
-    judged = df.withColumn("reason", reason)
+    checked = df.withColumn("reason", reason)
     accepted = F.col("reason").isNull()
-    return judged.withColumn("accepted", accepted).withColumn(
+    return checked.withColumn("accepted", accepted).withColumn(
         "n_records", F.when(accepted, n.cast("long"))
     )
 

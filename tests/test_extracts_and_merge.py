@@ -19,6 +19,7 @@ def same_rows(a, b) -> bool:
 
 
 def test_csv_round_trip_keeps_awkward_text(spark, scratch):
+    # Made up for the test: names with commas, quotes, tabs, edge spaces and non-ASCII letters.
     rows = [
         (datetime.date(2024, 1, 1), "Housing, Water", 1.5),
         (datetime.date(2024, 1, 1), 'Say "hi"', None),

@@ -26,7 +26,7 @@ def _round_ref(x: float, decimals: int) -> float:
     return float(scaled) / 10**decimals
 
 
-def test_round_half_away_matches_scaled_reference(spark):
+def test_round_half_away_matches_decimal_rounding(spark):
     rnd = random.Random(7)
     values = [1.005, 2.675, -2.675, 0.125, -0.125, 12.345, 0.0, -0.004, 99.995]
     values += [round(rnd.uniform(-50, 50), 4) for _ in range(200)]

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricewell.plans import snapshots
-from pricewell.sources.deliveries import judge
+from pricewell.sources.deliveries import validate_deliveries
 
 SCHEMA = "delivery_id bigint, dataset_id string, fetched_at timestamp, status_code int, payload string"
 T0 = datetime.datetime(2025, 1, 1)
@@ -48,14 +48,14 @@ def log(spark):
     return spark.createDataFrame(rows, SCHEMA)
 
 
-def test_judge_reasons(spark, log):
+def test_validation_reasons(spark, log):
     got = {r.delivery_id: (r.reason, r.n_records) for r in snapshots.verdicts_df(log).collect()}
     assert got == {i: (reason, n) for i, (_, _, reason, n) in BODIES.items()}
 
 
 def test_status_code_is_ignored(spark):
     df = spark.createDataFrame([(1, "fuelprice", T0, 502, '[{"date": "2024-01-04"}]')], SCHEMA)
-    assert judge(df).collect()[0].accepted is True
+    assert validate_deliveries(df).collect()[0].accepted is True
 
 
 def test_fallback_keeps_last_good_snapshot(spark, log):
