@@ -37,6 +37,17 @@ def pct_change(value: Column, base: Column) -> Column:
     return F.lit(100.0) * (F.try_divide(value, base) - F.lit(1.0))
 
 
+def strict_date(col: Column) -> Column:
+    """Parse ISO date text; NULL stays NULL and any other unparsable value fails the job.
+
+    The failure does not depend on the session's ANSI setting, so a malformed
+    date can never slip through as a missing one.
+    """
+    parsed = col.try_cast("date")
+    invalid = F.raise_error(F.concat(F.lit("invalid date: "), col)).cast("date")
+    return F.when(col.isNull(), F.lit(None).cast("date")).when(parsed.isNull(), invalid).otherwise(parsed)
+
+
 def month_ordinal(date_col: Column) -> Column:
     """Months since year 0 (``year * 12 + month``); consecutive months differ by 1."""
     return (F.year(date_col) * F.lit(12) + F.month(date_col)).cast("long")

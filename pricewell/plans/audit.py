@@ -22,7 +22,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricewell.functions.columns import strip_space_separators
+from pricewell.functions.columns import strict_date, strip_space_separators
 from pricewell.plans import clean
 from pricewell.sources import feeds
 from pricewell.sources.storage import output_dir, write_table
@@ -52,7 +52,7 @@ def _rules() -> list[FeedRules]:
                 ("not_level", F.col("series_type").isNotNull() & (F.col("series_type") != F.lit("level"))),
                 ("null_date", F.col("date").isNull()),
             ],
-            [("k_date", F.col("date").cast("date"))],
+            [("k_date", strict_date(F.col("date")))],
             fuel_null_last,
         ),
         FeedRules(
@@ -62,7 +62,7 @@ def _rules() -> list[FeedRules]:
                 ("null_index", F.col("index").isNull()),
                 ("index_out_of_range", ~F.coalesce(in_range, F.lit(False))),
             ],
-            [("k_date", F.col("date").cast("date")), ("k_division", F.col("division"))],
+            [("k_date", strict_date(F.col("date"))), ("k_division", F.col("division"))],
             [F.col("index")],
         ),
         FeedRules(
@@ -74,7 +74,7 @@ def _rules() -> list[FeedRules]:
                 ("index_out_of_range", ~F.coalesce(in_range, F.lit(False))),
             ],
             [
-                ("k_date", F.col("date").cast("date")),
+                ("k_date", strict_date(F.col("date"))),
                 ("k_state", strip_space_separators(F.col("state"))),
                 ("k_division", F.col("division")),
             ],

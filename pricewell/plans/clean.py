@@ -4,8 +4,8 @@
 * ``clean_cpi_national`` plausible national index levels, one per month and division
 * ``clean_cpi_state``    plausible area index levels with trimmed names, one per key
 
-Dates are cast strictly (ANSI mode), so a malformed non-NULL date fails the
-job instead of vanishing. Duplicates resolve deterministically: the smallest
+Dates are parsed strictly whatever the session's ANSI setting, so a malformed
+non-NULL date fails the job instead of vanishing. Duplicates resolve deterministically: the smallest
 index level wins for CPI, the smallest (RON95, RON97, diesel) with NULLs last
 wins for fuel, so results never depend on row order or batching.
 """
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewell.functions.columns import strip_space_separators
+from pricewell.functions.columns import strict_date, strip_space_separators
 from pricewell.operators.cleaning import (
     keep_first_per_key,
     keep_min_per_key,
@@ -36,7 +36,7 @@ def _in_index_range(col: str = "index"):
 def clean_fuel_price_df(raw: DataFrame) -> DataFrame:
     kept = keep_record_type(require_present(raw, ["date"]), "series_type", "level")
     typed = kept.select(
-        F.col("date").cast("date").alias("price_date"),
+        strict_date(F.col("date")).alias("price_date"),
         F.col("ron95").cast("double").alias("ron95_rm"),
         F.col("ron97").cast("double").alias("ron97_rm"),
         F.col("diesel").cast("double").alias("diesel_rm"),
@@ -47,7 +47,7 @@ def clean_fuel_price_df(raw: DataFrame) -> DataFrame:
 def clean_cpi_national_df(raw: DataFrame) -> DataFrame:
     kept = require_present(raw, ["date", "index"]).where(_in_index_range())
     typed = kept.select(
-        F.col("date").cast("date").alias("month_date"),
+        strict_date(F.col("date")).alias("month_date"),
         F.col("division").cast("string").alias("division_code"),
         F.col("index").cast("double").alias("cpi_index"),
     )
@@ -58,7 +58,7 @@ def typed_cpi_state(raw: DataFrame) -> DataFrame:
     """Filtered and typed area rows before deduplication (names trimmed)."""
     kept = require_present(raw, ["date", "state", "index"]).where(_in_index_range())
     return kept.select(
-        F.col("date").cast("date").alias("month_date"),
+        strict_date(F.col("date")).alias("month_date"),
         strip_space_separators(F.col("state").cast("string")).alias("state_name"),
         F.col("division").cast("string").alias("division_code"),
         F.col("index").cast("double").alias("cpi_index"),

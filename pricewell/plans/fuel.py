@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricewell.functions.columns import round_half_away
+from pricewell.functions.columns import round_half_away, strict_date
 from pricewell.operators.timeseries import value_runs
 from pricewell.plans import clean, star
 from pricewell.sources import feeds
@@ -99,7 +99,7 @@ def fuel_change_reconciliation_df(raw_fuel: DataFrame, clean_fuel: DataFrame) ->
     """Delivered weekly changes that disagree with consecutive clean levels."""
     changes = raw_fuel.where(
         (F.col("series_type") == F.lit("change_weekly")) & F.col("date").isNotNull()
-    ).select(F.col("date").cast("date").alias("date"), *[F.col(k).alias(k) for k in FUELS])
+    ).select(strict_date(F.col("date")).alias("date"), *[F.col(k).alias(k) for k in FUELS])
     delivered = (
         changes.unpivot("date", list(FUELS), "fuel", "delivered_change")
         .where(F.col("delivered_change").isNotNull())

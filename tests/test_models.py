@@ -105,8 +105,15 @@ def test_state_trims_before_keying(spark):
 
 def test_invalid_date_fails_the_job(spark):
     raw = spark.createDataFrame([("2024-13-45", "01", 100.0)], NATIONAL)
-    with pytest.raises(Exception):
+    with pytest.raises(Exception, match="invalid date"):
         clean.clean_cpi_national_df(raw).collect()
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception, match="invalid date"):
+            clean.clean_cpi_national_df(raw).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
 
 
 def test_clean_results_do_not_depend_on_row_order(spark, odd_root):
