@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from pricewell.plans.snapshots import VERDICT_COLUMNS, current_snapshots_df, land_snapshots, verdicts_df
@@ -58,8 +59,13 @@ def run_landing_stream(
     checkpoint: str,
     file_glob: str = f"{feeds.DELIVERIES}*.parquet",
     files_per_batch: int = 1,
-) -> None:
-    """Process every delivery file available now, then stop."""
+    processing_time: str | None = None,
+) -> StreamingQuery | None:
+    """Land arriving delivery files.
+
+    By default every file available now is processed and the call returns;
+    with ``processing_time`` the stream keeps running and its handle is returned.
+    """
     stream = (
         spark.readStream.schema(DELIVERY_SCHEMA)
         .option("pathGlobFilter", file_glob)
@@ -70,13 +76,15 @@ def run_landing_stream(
     def land(batch: DataFrame, epoch_id: int) -> None:
         land_batch(batch.sparkSession, batch, store, verdict_log)
 
-    query = (
+    writer = (
         stream.writeStream.foreachBatch(land)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
+    if processing_time:
+        # Keep running: a micro-batch every ``processing_time`` (e.g. "5 minutes").
+        return writer.trigger(processingTime=processing_time).start()
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return None
 
 
 def current_snapshots(spark: SparkSession, verdict_log: str) -> DataFrame:

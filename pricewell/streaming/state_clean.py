@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from pricewell.plans.incremental import merge_batch, read_clean_table
 from pricewell.sources import feeds
@@ -35,11 +36,13 @@ def run_state_clean_stream(
     checkpoint: str,
     file_glob: str = f"{feeds.CPI_STATE}*.parquet",
     files_per_batch: int = 1,
-) -> None:
-    """Process every feed file available now into the clean table, then stop.
+    processing_time: str | None = None,
+) -> StreamingQuery | None:
+    """Merge arriving feed files into the clean table.
 
-    Run it again (or on a schedule) to pick up files that arrived since; a
-    long-running deployment uses a processing-time trigger instead.
+    By default every file available now is processed and the call returns;
+    run it again (or on a schedule) to pick up later files. With
+    ``processing_time`` the stream keeps running and its handle is returned.
     """
     stream = (
         spark.readStream.schema(CPI_STATE_FEED_SCHEMA)
@@ -51,13 +54,15 @@ def run_state_clean_stream(
     def merge(batch: DataFrame, epoch_id: int) -> None:
         merge_batch(batch.sparkSession, table_path, batch)
 
-    query = (
+    writer = (
         stream.writeStream.foreachBatch(merge)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
+    if processing_time:
+        # Keep running: a micro-batch every ``processing_time`` (e.g. "5 minutes").
+        return writer.trigger(processingTime=processing_time).start()
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return None
 
 
 def streaming_state_clean(spark: SparkSession, root: str) -> DataFrame:
