@@ -137,9 +137,13 @@ def value_runs(
     return runs.where(F.col("n_obs") >= F.lit(min_length)).drop("_run")
 
 
-def rows_at_latest(df: DataFrame, date_col: str) -> DataFrame:
-    """Rows whose ``date_col`` equals the table-wide maximum (scalar subquery)."""
-    latest = df.select(F.max(date_col)).scalar()
+def rows_at_latest(df: DataFrame, date_col: str, newest: Column | None = None) -> DataFrame:
+    """Rows whose ``date_col`` equals the table-wide maximum (a scalar subquery).
+
+    ``newest`` may supply that maximum from a cheaper source holding the same
+    dates, e.g. the filtered input rows before deduplication.
+    """
+    latest = newest if newest is not None else df.select(F.max(date_col)).scalar()
     return df.where(F.col(date_col) == latest)
 
 

@@ -18,6 +18,7 @@ from pricewell.functions.columns import exact_mean_rounded, month_ordinal, pair_
 from pricewell.operators.ranking import top_k_per_group
 from pricewell.operators.timeseries import rows_at_latest, series_breaks
 from pricewell.plans import clean, marts, report, star
+from pricewell.sources import feeds
 
 QUANTILE_ACCURACY = 10000  # relative rank error of at most 1 / 10000
 EXPLORER_START_YEAR = 2018
@@ -125,17 +126,18 @@ def division_fuel_correlation_df(yoy_national: DataFrame, tvf: DataFrame) -> Dat
     return paired.groupBy("division_code").agg(pearson_r(x, y).alias("r"), pair_count(x, y).cast("long").alias("n"))
 
 
-def division_top_states_df(yoy_divisions: DataFrame, k: int = TOP_STATES) -> DataFrame:
-    latest = rows_at_latest(yoy_divisions, "month_date").where(F.col("yoy_pct").isNotNull())
+def division_top_states_df(yoy_divisions: DataFrame, k: int = TOP_STATES, newest=None) -> DataFrame:
+    latest = rows_at_latest(yoy_divisions, "month_date", newest).where(F.col("yoy_pct").isNotNull())
     top = top_k_per_group(
         latest, ["division_code"], [F.col("yoy_pct").desc(), F.col("state_name").asc()], k
     )
     return top.select("division_code", "rank", "state_name", "yoy_pct")
 
 
-def latest_month_coverage_df(clean_state: DataFrame) -> DataFrame:
+def latest_month_coverage_df(clean_state: DataFrame, newest=None) -> DataFrame:
     overall = marts.state_all_items(clean_state)
-    newest = overall.select(F.max("month_date")).scalar()
+    if newest is None:
+        newest = overall.select(F.max("month_date")).scalar()
     per_area = overall.groupBy("state_name").agg(
         F.max("month_date").alias("last_month"), F.count(F.lit(1)).cast("long").alias("n_months")
     )
@@ -160,10 +162,11 @@ def series_gap_report_df(fact_national: DataFrame, clean_state: DataFrame) -> Da
 
 def state_explorer(spark: SparkSession, root: str) -> DataFrame:
     """Growth since 2018 of the areas that are highest and lowest in the newest month."""
-    yoy = marts.cpi_yoy_state(spark, root)
+    raw = feeds.cpi_state(spark, root)
+    yoy = marts.cpi_yoy_state_df(clean.clean_cpi_state_df(raw))
     extremes = report.latest_extremes_df(
         report.division_latest_ranking_df(marts.cpi_yoy_national(spark, root)),
-        report.state_latest_ranking_df(yoy),
+        report.state_latest_ranking_df(yoy, marts.newest_state_month(raw)),
     ).where(F.col("indicator").isin("highest_state", "lowest_state"))
     return state_explorer_df(yoy, extremes.select(F.col("label").alias("state_name")))
 
@@ -200,12 +203,15 @@ def division_fuel_correlation(spark: SparkSession, root: str) -> DataFrame:
 
 def division_top_states(spark: SparkSession, root: str) -> DataFrame:
     """Per division: the five areas with the highest growth in the newest month."""
-    return division_top_states_df(marts.cpi_yoy_state_divisions(spark, root))
+    raw = feeds.cpi_state(spark, root)
+    yoy = marts.cpi_yoy_state_divisions_df(clean.clean_cpi_state_df(raw))
+    return division_top_states_df(yoy, newest=marts.newest_state_month(raw, division=None))
 
 
 def latest_month_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per area: last all-items month and how far it lags the newest month."""
-    return latest_month_coverage_df(clean.clean_cpi_state(spark, root))
+    raw = feeds.cpi_state(spark, root)
+    return latest_month_coverage_df(clean.clean_cpi_state_df(raw), marts.newest_state_month(raw))
 
 
 def series_gap_report(spark: SparkSession, root: str) -> DataFrame:

@@ -40,6 +40,18 @@ def state_all_items(clean_state: DataFrame) -> DataFrame:
     return clean_state.where(F.col("division_code") == F.lit(star.ALL_ITEMS))
 
 
+def newest_state_month(raw_state: DataFrame, division: str | None = star.ALL_ITEMS):
+    """Scalar: the newest month among plausible area rows (of one division, or all known ones).
+
+    Deduplication keeps every key's month, so this equals the newest month of
+    the clean table and of every growth mart built from it, without the
+    shuffle of deduplicating first: a partial max per task and one final max.
+    """
+    typed = clean.typed_cpi_state(raw_state)
+    rows = typed.where(F.col("division_code") == F.lit(division)) if division else typed.where(star.known_division())
+    return rows.select(F.max("month_date")).scalar()
+
+
 def cpi_yoy_state_df(clean_state: DataFrame) -> DataFrame:
     grown = row_lag_growth(state_all_items(clean_state), ["state_name"], "month_date", "cpi_index")
     return grown.select("month_date", "state_name", "cpi_index", "yoy_pct")

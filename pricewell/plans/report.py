@@ -19,7 +19,8 @@ from pricewell.functions.columns import exact_mean_rounded, pair_count, pearson_
 from pricewell.functions.formatting import price_label, signed_pct_label
 from pricewell.operators.ranking import global_row_number
 from pricewell.operators.timeseries import latest_row, rows_at_latest
-from pricewell.plans import marts, star
+from pricewell.plans import clean, marts, star
+from pricewell.sources import feeds
 
 HEADLINE_START = "2015-01-01"
 KPI_CODES = ("overall", "01", "07")
@@ -68,8 +69,8 @@ def division_latest_ranking_df(yoy_national: DataFrame) -> DataFrame:
     return ranked.select("division_name", "yoy_pct", (F.col("yoy_pct") > headline).alias("above_headline"))
 
 
-def state_latest_ranking_df(yoy_state: DataFrame) -> DataFrame:
-    latest = rows_at_latest(yoy_state, "month_date").where(F.col("yoy_pct").isNotNull())
+def state_latest_ranking_df(yoy_state: DataFrame, newest=None) -> DataFrame:
+    latest = rows_at_latest(yoy_state, "month_date", newest).where(F.col("yoy_pct").isNotNull())
     ranked = global_row_number(
         latest.select("state_name", "yoy_pct"),
         [F.col("yoy_pct").asc(), F.col("state_name").asc()],
@@ -237,7 +238,9 @@ def division_latest_ranking(spark: SparkSession, root: str) -> DataFrame:
 
 def state_latest_ranking(spark: SparkSession, root: str) -> DataFrame:
     """Areas in the newest month of the area mart, ranked by growth ascending."""
-    return state_latest_ranking_df(marts.cpi_yoy_state(spark, root))
+    raw = feeds.cpi_state(spark, root)
+    yoy = marts.cpi_yoy_state_df(clean.clean_cpi_state_df(raw))
+    return state_latest_ranking_df(yoy, marts.newest_state_month(raw))
 
 
 def transport_fuel_pairs(spark: SparkSession, root: str) -> DataFrame:
