@@ -31,10 +31,10 @@ def global_row_number(
     from partition positions, so a recomputation after an executor loss cannot
     renumber them.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Without an explicit count, adaptive execution sizes the ranges from the
+    # data and merges small neighbouring ones, which keeps their order.
     ranged = (
-        df.repartitionByRange(n, *order)
+        (df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order))
         .sortWithinPartitions(*order)
         .withColumn("_rid", F.monotonically_increasing_id())
     )
