@@ -150,7 +150,8 @@ def register_table(spark: SparkSession, layer: str, name: str, target: str) -> N
     An existing entry is re-pointed, so the catalog always names the latest
     build; dropping an external table's entry leaves its files alone.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+    # The database itself lives beside the job outputs, never in the working directory.
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{output_dir(spark, 'catalog', layer + '.db')}'")
     qualified = f"{layer}.{name}"
     if spark.catalog.tableExists(qualified):
         spark.sql(f"DROP TABLE {qualified}")
