@@ -20,6 +20,20 @@ from pricewell.plans import clean, marts, star
 from pricewell.sources import feeds
 from pricewell.sources.storage import output_dir, source_tag, write_table
 
+# Date column of each stored table, sorted within files for row-group skipping.
+SORT_KEYS = {
+    "clean.fuel_price": ("price_date",),
+    "clean.cpi_national": ("month_date",),
+    "clean.cpi_state": ("month_date",),
+    "marts.fact_cpi_national": ("date_key",),
+    "marts.fact_cpi_state": ("date_key",),
+    "marts.fact_fuel_price": ("date_key",),
+    "marts.cpi_yoy_national": ("month_date",),
+    "marts.cpi_yoy_state": ("month_date",),
+    "marts.fuel_monthly": ("month_date",),
+    "marts.transport_vs_fuel": ("month_date",),
+}
+
 LAYERS = {
     "raw": ("fuelprice", "cpi_headline", "cpi_state"),
     "clean": ("fuel_price", "cpi_national", "cpi_state"),
@@ -112,7 +126,7 @@ def build_warehouse(spark: SparkSession, root: str, path: str, concurrent_writes
 
     def store(layer: str, name: str, df: DataFrame) -> DataFrame:
         target = f"{path}/{layer}/{name}"
-        write_table(df, target)
+        write_table(df, target, sort_by=SORT_KEYS.get(f"{layer}.{name}", ()))
         register_table(spark, layer, name, target)
         return spark.read.parquet(target)
 

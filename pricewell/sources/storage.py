@@ -61,8 +61,17 @@ def source_tag(root: str) -> str:
     return hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:12]
 
 
-def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Replace the Parquet table at ``path`` with ``df``."""
+def write_table(
+    df: DataFrame, path: str, partition_by: tuple[str, ...] = (), sort_by: tuple[str, ...] = ()
+) -> None:
+    """Replace the Parquet table at ``path`` with ``df``.
+
+    ``sort_by`` sorts rows within each task (no shuffle) so that Parquet's
+    per-row-group min/max statistics let later filters on those columns skip
+    row groups.
+    """
+    if sort_by:
+        df = df.sortWithinPartitions(*sort_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
