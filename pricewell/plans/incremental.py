@@ -6,9 +6,11 @@ the smaller level stays. ``min`` is commutative, associative and idempotent,
 so any split of the feed into batches, in any order, merged any number of
 times, ends at the same table as cleaning the whole feed at once.
 
-The stored table is partitioned by month. A merge reads and rewrites only
-the months its batch touches (dynamic partition overwrite), and the merged
-months are checkpointed first so the job never reads the files it replaces.
+The stored table is partitioned by month and by a hash bucket of the area
+name. A merge reads and rewrites only the (month, bucket) cells its batch
+touches (dynamic partition overwrite), so a small late batch rewrites a small
+part of the table; the merged cells are checkpointed first so the job never
+reads the files it replaces.
 """
 
 from __future__ import annotations
@@ -22,37 +24,57 @@ from pricewell.plans.clean import clean_cpi_state_df
 from pricewell.sources.storage import freeze
 
 KEYS = ["month_date", "state_name", "division_code"]
+DEFAULT_BUCKETS = 4  # area-name hash buckets per month: the unit a merge rewrites
 COLUMNS = [*KEYS, "cpi_index"]
 CLEAN_STATE_SCHEMA = "month_date date, state_name string, division_code string, cpi_index double"
 
 
 def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
     """The stored clean table (empty if nothing was merged yet), columns in clean order."""
+    return _read_stored(spark, path).select(*COLUMNS)
+
+
+def _read_stored(spark: SparkSession, path: str) -> DataFrame:
     try:
-        return spark.read.parquet(path).select(*COLUMNS)
+        return spark.read.parquet(path)
     except AnalysisException:
-        return spark.createDataFrame([], CLEAN_STATE_SCHEMA)
-
-
-def merge_batch(spark: SparkSession, path: str, raw_batch: DataFrame) -> None:
-    """Upsert one batch of raw area rows into the clean table at ``path``."""
-    cleaned = clean_cpi_state_df(raw_batch)
-    # One row per month of the calendar span: a bounded broadcast, which also
-    # lets dynamic partition pruning skip the months the batch does not touch.
-    touched = F.broadcast(cleaned.select("month_date").distinct())
-    current = read_clean_table(spark, path).join(touched, "month_date", "left_semi")
-    merged = keep_min_per_key(current.unionByName(cleaned), KEYS, "cpi_index")
-    merged = freeze(merged.select(*COLUMNS))
+        return spark.createDataFrame([], CLEAN_STATE_SCHEMA + ", bucket int")
+
+
+def _bucket(buckets: int):
+    return F.pmod(F.xxhash64(F.col("state_name")), F.lit(buckets)).cast("int")
+
+
+def merge_batch(spark: SparkSession, path: str, raw_batch: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Upsert one batch of raw area rows into the clean table at ``path``.
+
+    The table is partitioned by month and by a hash bucket of the area name,
+    and only the (month, bucket) cells the batch touches are read and
+    rewritten. ``buckets`` must stay the same for the life of a table.
+    """
+    cleaned = clean_cpi_state_df(raw_batch).withColumn("bucket", _bucket(buckets))
+    # At most (months in the calendar span x buckets) rows: a bounded broadcast,
+    # which also lets dynamic partition pruning skip untouched cells.
+    touched = F.broadcast(cleaned.select("month_date", "bucket").distinct())
+    current = _read_stored(spark, path).join(touched, ["month_date", "bucket"], "left_semi")
+    # Both sides are already unique per key, so combining before a shuffle would
+    # gain nothing; clustering by cell instead makes the key aggregate need no
+    # further exchange and leaves one file per rewritten cell.
+    both = current.unionByName(cleaned).repartition("month_date", "bucket")
+    merged = keep_min_per_key(both, [*KEYS, "bucket"], "cpi_index")
+    merged = freeze(merged.select(*COLUMNS, "bucket"))
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month_date")
+        .partitionBy("month_date", "bucket")
         .parquet(path)
     )
 
 
-def merge_batches(spark: SparkSession, path: str, batches: list[DataFrame]) -> DataFrame:
+def merge_batches(
+    spark: SparkSession, path: str, batches: list[DataFrame], buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
     """Merge ``batches`` in order and return the stored table."""
     for batch in batches:
-        merge_batch(spark, path, batch)
+        merge_batch(spark, path, batch, buckets)
     return read_clean_table(spark, path)
