@@ -71,3 +71,14 @@ def test_results_do_not_depend_on_shuffle_partitions(spark, odd_root):
         assert outs[0] == outs[1]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+def test_global_numbering_of_nothing_is_empty(spark):
+    from pyspark.sql import functions as F
+
+    from pricewell.operators.ranking import global_row_number
+
+    empty = spark.createDataFrame([], "state_name string")
+    assert global_row_number(empty, [F.col("state_name").asc()], "k").count() == 0
+    yoy = _state_yoy(spark, [(D, "a", 100.0, None)])
+    assert report.state_latest_ranking_df(yoy).count() == 0
