@@ -16,13 +16,6 @@ DELIVERIES = "feed_deliveries"
 
 FEED_TABLES = (CPI_NATIONAL, CPI_STATE, FUEL_PRICE, DELIVERIES)
 
-# Dataset ids used by the publishing API, and the feed table holding each.
-DATASET_FEEDS = {
-    "fuelprice": FUEL_PRICE,
-    "cpi_headline": CPI_NATIONAL,
-    "cpi_state": CPI_STATE,
-}
-
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
