@@ -8,7 +8,7 @@ import math
 import duckdb
 import pandas as pd
 
-FEED_TABLES = ("cpi_national_feed", "cpi_state_feed", "fuel_price_feed", "feed_deliveries")
+from pricewell.sources.feeds import FEED_TABLES
 
 
 def duckdb_rows(root: str, sql: str) -> pd.DataFrame:
