@@ -65,6 +65,7 @@ JOBS: dict[str, Job] = {
     # area analytics
     "state_explorer": areas.state_explorer,
     "state_inflation_spread": areas.state_inflation_spread,
+    "state_rank_history": areas.state_rank_history,
     "state_growth_dispersion": areas.state_growth_dispersion,
     "state_yoy_quantiles_approx": areas.state_yoy_quantiles_approx,
     "state_national_correlation": areas.state_national_correlation,

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewell.functions.columns import exact_mean_rounded, month_ordinal, pair_count, pearson_r, round_half_away
-from pricewell.operators.ranking import top_k_per_group
+from pricewell.operators.ranking import global_row_number, top_k_per_group
 from pricewell.operators.timeseries import rows_at_latest, series_breaks
 from pricewell.plans import clean, marts, report, star
 from pricewell.sources import feeds
@@ -46,6 +46,23 @@ def state_explorer_df(
     return rows.select("month_date", "state_name", "yoy_pct")
 
 
+def state_rank_history_df(yoy_state: DataFrame) -> DataFrame:
+    """Every area's rank by all-items growth in every month (1 = lowest, ties by name).
+
+    Months are ranked with distributed per-group numbering, so a month holding
+    very many areas is still spread over many tasks.
+    """
+    rows = yoy_state.where(F.col("yoy_pct").isNotNull()).select("month_date", "state_name", "yoy_pct")
+    ranked = global_row_number(
+        rows, [F.col("yoy_pct").asc(), F.col("state_name").asc()], "rank_asc", group=["month_date"]
+    )
+    # One row per month: the largest rank is the month's number of ranked areas.
+    sizes = ranked.groupBy("month_date").agg(F.max("rank_asc").alias("n_states"))
+    return ranked.join(F.broadcast(sizes), "month_date").select(
+        "month_date", "state_name", "yoy_pct", "rank_asc", "n_states"
+    )
+
+
 def state_inflation_spread_df(yoy_state: DataFrame) -> DataFrame:
     rows = yoy_state.where(F.col("yoy_pct").isNotNull())
     per_month = rows.groupBy("month_date").agg(
@@ -171,6 +188,11 @@ def state_explorer(spark: SparkSession, root: str) -> DataFrame:
     return state_explorer_df(yoy, extremes.select(F.col("label").alias("state_name")))
 
 
+def state_rank_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per month and area: its rank by all-items growth and the number of areas ranked."""
+    return state_rank_history_df(marts.cpi_yoy_state(spark, root))
+
+
 def state_inflation_spread(spark: SparkSession, root: str) -> DataFrame:
     """Per month: number of areas, highest and lowest growth and their spread."""
     return state_inflation_spread_df(marts.cpi_yoy_state(spark, root))
@@ -233,6 +255,13 @@ WHERE state_name IN (SELECT label FROM e WHERE indicator IN ('highest_state', 'l
   AND month_date >= make_date({EXPLORER_START_YEAR}, 1, 1) AND yoy_pct IS NOT NULL
 """
 
+STATE_RANK_HISTORY_SQL = f"""
+SELECT month_date, state_name, yoy_pct,
+       CAST(row_number() OVER (PARTITION BY month_date ORDER BY yoy_pct, state_name) AS BIGINT) AS rank_asc,
+       count(*) OVER (PARTITION BY month_date) AS n_states
+FROM ({marts.CPI_YOY_STATE_SQL}) WHERE yoy_pct IS NOT NULL
+"""
+
 STATE_INFLATION_SPREAD_SQL = f"""
 SELECT month_date, count(*) AS n_states, max(yoy_pct) AS max_yoy_pct, min(yoy_pct) AS min_yoy_pct,
        round((max(yoy_pct) - min(yoy_pct)) * 100) / 100 AS spread_pct,

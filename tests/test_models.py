@@ -227,3 +227,16 @@ def test_cleaning_is_idempotent(spark, odd_root):
     )
     again = clean.clean_cpi_state_df(as_raw)
     assert cleaned.exceptAll(again).count() == 0 and again.exceptAll(cleaned).count() == 0
+
+
+def test_grouped_numbering_matches_sorting_per_group(spark):
+    rnd = random.Random(4)
+    rows = [(rnd.choice(["m1", "m2", "m3", None]), f"n{i:04d}", rnd.randint(0, 40)) for i in range(2500)]
+    df = spark.createDataFrame(rows, "g string, name string, v int").repartition(5)
+    out = global_row_number(df, [F.col("v").asc(), F.col("name").asc()], "k", num_partitions=7, group=["g"])
+    got = sorted((r.g or "", r.k, r.name) for r in out.collect())
+    expected = []
+    for g in {r[0] for r in rows}:
+        members = sorted((r for r in rows if r[0] == g), key=lambda r: (r[2], r[1]))
+        expected += [(g or "", i, r[1]) for i, r in enumerate(members, start=1)]
+    assert got == sorted(expected)
