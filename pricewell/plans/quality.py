@@ -2,8 +2,9 @@
 (check_name, target, observed, passed).
 
 Checks never raise: a failing case is a row with ``passed = false``, so the
-suite always reports every case. Row-level checks are single aggregates
-(``count`` of a condition), so each costs one scan of its table.
+suite always reports every case. Each check on its own is one aggregate
+(``count`` of a condition); the suite answers all checks on a table from a
+single aggregate over it, so each table is scanned once.
 """
 
 from __future__ import annotations
