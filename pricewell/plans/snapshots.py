@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from pricewell.sources import feeds
-from pricewell.sources.deliveries import KNOWN_DATASETS, record_fields, records_of, validate_deliveries
+from pricewell.sources.deliveries import KNOWN_DATASETS, PARSED, record_fields, records_of, validate_deliveries
 from pricewell.sources.storage import output_dir, source_tag
 
 VERDICT_COLUMNS = ("delivery_id", "dataset_id", "fetched_at", "accepted", "reason", "n_records")
@@ -77,12 +77,16 @@ def current_snapshots_df(
 
 
 def snapshot_records_df(deliveries: DataFrame) -> DataFrame:
-    """One row per array element: dataset_id, delivery_id, fetched_at, record_no, record (VARIANT)."""
+    """One row per array element: dataset_id, delivery_id, fetched_at, record_no, record (VARIANT).
+
+    Uses the already parsed body when the rows carry it, else parses ``payload``.
+    """
+    parsed = F.col(PARSED) if PARSED in deliveries.columns else F.try_parse_json(F.col("payload"))
     items = deliveries.select(
         "dataset_id",
         "delivery_id",
         "fetched_at",
-        F.posexplode(records_of(F.try_parse_json(F.col("payload")))).alias("_pos", "record"),
+        F.posexplode(records_of(parsed)).alias("_pos", "record"),
     )
     return items.select(
         "dataset_id", "delivery_id", "fetched_at", (F.col("_pos") + 1).cast("long").alias("record_no"), "record"
@@ -115,7 +119,10 @@ def land_snapshots(spark: SparkSession, deliveries: DataFrame, store: str) -> No
     that stopped before committing left no visible files, so a rerun lands
     exactly the deliveries still missing.
     """
-    checked = validate_deliveries(deliveries.select("delivery_id", "dataset_id", "fetched_at", "payload"))
+    checked = validate_deliveries(
+        deliveries.select("delivery_id", "dataset_id", "fetched_at", "payload"), keep_parsed=True
+    ).drop("payload")
+    # Only the parsed body travels on; the text is not parsed a second time.
     fresh = checked.where(F.col("accepted")).join(landed_ids(spark, store), "delivery_id", "left_anti")
     one_copy = fresh.dropDuplicates(["delivery_id"])
     records = snapshot_records_df(one_copy).withColumn("record", F.to_json(F.col("record")))

@@ -38,13 +38,21 @@ def records_of(value: Column) -> Column:
     return F.try_variant_get(value, "$", "array<variant>")
 
 
-def validate_deliveries(df: DataFrame, payload: str = "payload", dataset: str = "dataset_id") -> DataFrame:
+PARSED = "_json"
+
+
+def validate_deliveries(
+    df: DataFrame, payload: str = "payload", dataset: str = "dataset_id", keep_parsed: bool = False
+) -> DataFrame:
     """Add ``accepted``, ``reason`` and ``n_records`` to each delivery row.
 
     ``reason`` is the first that applies of unknown_dataset, no_body, not_json,
-    not_array, empty_array and not_object; NULL when accepted.
+    not_array, empty_array and not_object; NULL when accepted. With
+    ``keep_parsed`` the parsed body stays as a VARIANT column (``_json``) so
+    later steps never parse the text again.
     """
-    v = F.try_parse_json(F.col(payload))
+    df = df.withColumn(PARSED, F.try_parse_json(F.col(payload)))
+    v = F.col(PARSED)
     recs = records_of(v)
     n = F.size(recs)
     all_objects = F.forall(recs, lambda e: F.try_variant_get(e, "$", "map<string,variant>").isNotNull())
