@@ -112,17 +112,6 @@ def check_growth_bound(w: Warehouse, bound: float = GROWTH_BOUND) -> DataFrame:
 
 
 def check_referential_integrity(w: Warehouse) -> DataFrame:
-    counted = check_referential_integrity_counts(w)
-    return _result(
-        counted.select(F.col("orphans").alias("observed")),
-        "referential_integrity",
-        "marts.fact_cpi_state",
-        F.col("observed") == 0,
-    )
-
-
-def check_referential_integrity_counts(w: Warehouse) -> DataFrame:
-    """One row: fact rows and orphans (rows missing any of the three dimensions)."""
     fact = w["marts.fact_cpi_state"]
     states = w["marts.dim_state"].select("state_key", F.lit(True).alias("_s"))
     divisions = w["marts.dim_division"].select("division_code", F.lit(True).alias("_d"))
@@ -138,7 +127,9 @@ def check_referential_integrity_counts(w: Warehouse) -> DataFrame:
         .join(F.broadcast(dates), "date_key", "left")
     )
     orphan = F.col("_s").isNull() | F.col("_d").isNull() | F.col("_t").isNull()
-    return joined.agg(F.count(F.lit(1)).alias("rows"), F.count(F.when(orphan, F.lit(1))).alias("orphans"))
+    return _result(
+        count_where(joined, orphan), "referential_integrity", "marts.fact_cpi_state", F.col("observed") == 0
+    )
 
 
 def check_month_gaps(w: Warehouse) -> DataFrame:
@@ -157,84 +148,22 @@ def check_freshness(w: Warehouse, cutoff: str = FRESHNESS_CUTOFF) -> DataFrame:
     return _result(observed, "freshness", "marts.fact_cpi_national", passed)
 
 
-def _rows_of(df: DataFrame, checks: list[tuple[str, str, str, Column]]) -> DataFrame:
-    """Check rows read off one aggregate row: (check, target, observed column, passed)."""
+def run_suite(w: Warehouse) -> DataFrame:
+    """All sixteen cases together; failures are rows, never exceptions."""
     return _union(
         [
-            df.select(
-                F.lit(check).alias("check_name"),
-                F.lit(target).alias("target"),
-                F.col(observed).cast("long").alias("observed"),
-                passed.alias("passed"),
-            )
-            for check, target, observed, passed in checks
-        ]
-    )
-
-
-def run_suite(w: Warehouse, minimums: Mapping[str, int] = MIN_ROWS) -> DataFrame:
-    """All sixteen cases together; failures are rows, never exceptions.
-
-    Every check that reads a table is answered by one aggregate over it: row
-    counts come out of the key aggregate of the uniqueness check and out of
-    the integrity join, so each large table is scanned once.
-    """
-    parts = []
-    for table, keys in UNIQUE_KEYS.items():
-        per_key = w[table].groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-        aggs = [
-            F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
-            F.count(F.when(F.col("_n") > 1, F.lit(1))).alias("repeated"),
+            check_min_rows(w),
+            check_exact_cardinality(w),
+            check_unmapped_codes(w),
+            check_unique_keys(w),
+            check_index_range(w),
+            check_price_range(w),
+            check_growth_bound(w),
+            check_referential_integrity(w),
+            check_month_gaps(w),
+            check_freshness(w),
         ]
-        checks = [("unique_keys", table, "repeated", F.col("repeated") == 0)]
-        if table in minimums:
-            checks.append(("min_rows", table, "rows", F.col("rows") >= F.lit(minimums[table])))
-        if table == "clean.cpi_national":
-            unmapped = ~F.coalesce(star.known_division(), F.lit(False))
-            aggs.append(F.coalesce(F.sum(F.when(unmapped, F.col("_n"))), F.lit(0)).alias("unmapped"))
-            checks.append(("unmapped_codes", table, "unmapped", F.col("unmapped") == 0))
-        parts.append(_rows_of(per_key.agg(*aggs), checks))
-
-    integrity = check_referential_integrity_counts(w)
-    parts.append(
-        _rows_of(
-            integrity,
-            [
-                ("min_rows", "marts.fact_cpi_state", "rows", F.col("rows") >= F.lit(minimums["marts.fact_cpi_state"])),
-                ("referential_integrity", "marts.fact_cpi_state", "orphans", F.col("orphans") == 0),
-            ],
-        )
-    )
-    yoy = w["marts.cpi_yoy_national"].agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(F.abs(F.col("yoy_pct")) > F.lit(GROWTH_BOUND), F.lit(1))).alias("too_big"),
     )
-    parts.append(
-        _rows_of(
-            yoy,
-            [
-                ("min_rows", "marts.cpi_yoy_national", "rows", F.col("rows") >= F.lit(minimums["marts.cpi_yoy_national"])),
-                ("growth_bound", "marts.cpi_yoy_national", "too_big", F.col("too_big") == 0),
-            ],
-        )
-    )
-    lo, hi = INDEX_BOUNDS
-    national = w["marts.fact_cpi_national"].agg(
-        F.count(F.when(~F.col("cpi_index").between(F.lit(lo), F.lit(hi)), F.lit(1))).alias("outside"),
-        F.max("date_key").alias("_max"),
-    ).withColumn("days", F.datediff(F.col("_max"), F.lit("1970-01-01").cast("date")))
-    fresh = F.coalesce(F.col("_max") >= F.lit(FRESHNESS_CUTOFF).cast("date"), F.lit(False))
-    parts.append(
-        _rows_of(
-            national,
-            [
-                ("index_range", "marts.fact_cpi_national", "outside", F.col("outside") == 0),
-                ("freshness", "marts.fact_cpi_national", "days", fresh),
-            ],
-        )
-    )
-    parts += [check_exact_cardinality(w), check_price_range(w), check_month_gaps(w)]
-    return _union(parts)
 
 
 # --- Queries over the raw feeds ------------------------------------------------
