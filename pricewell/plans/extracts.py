@@ -4,6 +4,7 @@ transport versus fuel, each written as CSV and read back as written.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Callable
 
@@ -104,9 +105,14 @@ def read_extract(spark: SparkSession, name: str, folder: str) -> DataFrame:
     return read_csv(spark, f"{folder}/{name}", EXTRACTS[name].read_schema)
 
 
-def export_all(spark: SparkSession, w: Warehouse, folder: str) -> DataFrame:
-    """Write all four extracts, replacing earlier ones; one row per extract with rows written."""
-    counts = [(name, write_extract(spark, w, name, folder)) for name in EXTRACTS]
+def export_all(spark: SparkSession, w: Warehouse, folder: str, concurrent_writes: int = 4) -> DataFrame:
+    """Write all four extracts, replacing earlier ones; one row per extract with rows written.
+
+    The extracts are independent, so they are written as concurrent Spark jobs.
+    """
+    with ThreadPoolExecutor(max_workers=concurrent_writes) as pool:
+        futures = {name: pool.submit(write_extract, spark, w, name, folder) for name in EXTRACTS}
+        counts = [(name, future.result()) for name, future in futures.items()]
     return spark.createDataFrame(counts, "extract string, n_rows bigint")
 
 

@@ -39,7 +39,8 @@ def write_csv(
 
     ``headers`` names the output fields, one per column of ``df`` in order.
     """
-    observation = Observation("extract_rows")
+    # Named after the target, so concurrent writes never share an observation.
+    observation = Observation(f"rows written to {path}")
     ordered = df.orderBy(*[F.col(c).asc_nulls_last() for c in order])
     named = ordered.select(*[F.col(c).alias(h) for c, h in zip(df.columns, headers)])
     observed = named.observe(observation, F.count(F.lit(1)).alias("rows"))
