@@ -42,6 +42,18 @@ def test_csv_round_trip_keeps_awkward_text(spark, scratch):
     assert same_rows(back, df)
 
 
+def test_single_file_extract_is_in_order(spark, scratch):
+    rows = [(datetime.date(2024, 1 + i % 12, 1), f"area {i % 7}", float(i)) for i in range(300)]
+    df = spark.createDataFrame(rows, "month date, name string, value double").repartition(6)
+    path = f"{scratch}/csv-ordered"
+    write_csv(df, path, ("Month", "Name", "Value"), ("month", "name", "value"), single_file=True)
+    (part,) = glob.glob(os.path.join(path, "*.csv"))
+    with open(part, encoding="utf-8") as fh:
+        lines = fh.read().splitlines()[1:]
+    keys = [(line.split(",")[0], line.split(",")[1], float(line.split(",")[2])) for line in lines]
+    assert keys == sorted(keys) and len(keys) == 300
+
+
 def test_merge_any_split_and_order_equals_full_clean(spark, odd_root, scratch):
     raw = feeds.cpi_state(spark, odd_root)
     batches = raw.randomSplit([1.0, 1.0, 3.0], seed=42)
