@@ -29,6 +29,7 @@ JOBS: dict[str, Job] = {
     # marts
     "cpi_yoy_national": marts.cpi_yoy_national,
     "cpi_mom_national": marts.cpi_mom_national,
+    "division_momentum_flags": marts.division_momentum_flags,
     "cpi_yoy_state": marts.cpi_yoy_state,
     "cpi_yoy_state_divisions": marts.cpi_yoy_state_divisions,
     "cpi_yoy_calendar": marts.cpi_yoy_calendar,

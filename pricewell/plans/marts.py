@@ -8,9 +8,10 @@ answer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pricewell.functions.columns import round_half_away
 from pricewell.operators.timeseries import calendar_lag_growth, monthly_mean, row_lag_growth
 from pricewell.plans import clean, star
 
@@ -34,6 +35,28 @@ def cpi_mom_national_df(fact_national: DataFrame, dim_division: DataFrame) -> Da
     )
 
 
+def division_momentum_flags_df(mom_national: DataFrame, rises: int = 3) -> DataFrame:
+    """Division months whose month-over-month growth rose ``rises`` times in a row.
+
+    Rows count as in the growth marts (a missing month is simply skipped). The
+    window is partitioned by division, one row per month.
+    """
+    w = Window.partitionBy("division_code").orderBy("month_date")
+    back = [F.lag("mom_pct", i).over(w) for i in range(rises + 1)]
+    rising = F.lit(True)
+    for newer, older in zip(back[:-1], back[1:]):
+        rising = rising & (newer > older)
+    flagged = mom_national.select(
+        "month_date",
+        "division_code",
+        "division_name",
+        "mom_pct",
+        round_half_away(back[0] - back[-1], 2).alias("rise_pct_points"),
+        F.coalesce(rising, F.lit(False)).alias("_rising"),
+    )
+    return flagged.where(F.col("_rising")).drop("_rising")
+
+
 def state_all_items(clean_state: DataFrame) -> DataFrame:
     """All-items area rows. Equal to the area fact joined back to its names,
     since every clean name has a key; reading the clean table skips that join."""
@@ -103,6 +126,11 @@ def cpi_mom_national(spark: SparkSession, root: str) -> DataFrame:
     return cpi_mom_national_df(star.fact_cpi_national(spark, root), star.dim_division_df(spark))
 
 
+def division_momentum_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Division months after three consecutive rises of month-over-month growth."""
+    return division_momentum_flags_df(cpi_mom_national(spark, root))
+
+
 def cpi_yoy_state(spark: SparkSession, root: str) -> DataFrame:
     """Year-over-year all-items growth of every area."""
     return cpi_yoy_state_df(clean.clean_cpi_state(spark, root))
@@ -164,6 +192,13 @@ SELECT f.date_key AS month_date, f.division_code, d.division_name, f.cpi_index,
 FROM ({star.FACT_CPI_NATIONAL_SQL}) f JOIN ({star.DIM_DIVISION_SQL}) d USING (division_code)
 """
 
+DIVISION_MOMENTUM_FLAGS_SQL = f"""
+WITH m AS (SELECT *, lag(mom_pct, 1) OVER w AS m1, lag(mom_pct, 2) OVER w AS m2, lag(mom_pct, 3) OVER w AS m3
+           FROM ({CPI_MOM_NATIONAL_SQL}) WINDOW w AS (PARTITION BY division_code ORDER BY month_date))
+SELECT month_date, division_code, division_name, mom_pct, round((mom_pct - m3) * 100) / 100 AS rise_pct_points
+FROM m WHERE mom_pct > m1 AND m1 > m2 AND m2 > m3
+"""
+
 _STATE_OVERALL_SQL = f"""
 SELECT month_date, state_name, cpi_index FROM ({clean.CLEAN_CPI_STATE_SQL}) WHERE division_code = 'overall'
 """
