@@ -56,3 +56,8 @@ def test_area_growth_window_is_partitioned_by_area(spark, small_root):
     text = plan(marts.cpi_yoy_state(spark, small_root))
     assert "Window [lag(cpi_index" in text
     assert "hashpartitioning(state_name" in text
+
+
+def test_top_k_limits_each_group_before_the_shuffle(spark, small_root):
+    text = plan(areas.division_top_states(spark, small_root))
+    assert "WindowGroupLimit" in text and "Partial" in text
