@@ -157,3 +157,10 @@ def rate_all_documents(spark: SparkSession, root: str) -> DataFrame:
     return rated.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
     )
+
+
+def drop_poor_documents(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source"
+) -> DataFrame:
+    """The rows of ``docs`` that ``rate_documents`` keeps, unchanged."""
+    return rate_documents(docs, id_col, text_col, host_col).where("kept").select(*docs.columns)
