@@ -85,8 +85,13 @@ class WordEncoder:
 
     def encode(self, column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, in order, and the n + 1 positions between texts."""
+        ids, counts, words = self.encode_words(column)
+        return ids, np.append(0, np.cumsum(counts))[words]
+
+    def encode_words(self, column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all texts, the number of ids of each word, and the n + 1 word positions between texts."""
         data, offsets = text_buffers(column)
-        ids, bounds, done = [np.empty(0, np.uint32)], [np.zeros(1, np.int64)], 0
+        ids, counts, bounds, done = [np.empty(0, np.uint32)], [np.empty(0, np.int64)], [np.zeros(1, np.int64)], 0
         for a, b in slices(offsets, 1 << 22):
             if len(self._keys) > MAX_WORDS:
                 self._forget()
@@ -99,9 +104,10 @@ class WordEncoder:
             count = self._count[place] if len(place) else np.empty(0, np.int64)
             total = np.append(0, np.cumsum(count))
             ids.append(self._pool[np.repeat(self._at[place] - total[:-1], count) + np.arange(total[-1])])
-            bounds.append(total[first[1:]] + done)
-            done += int(total[-1])
-        return np.concatenate(ids), np.concatenate(bounds)
+            counts.append(count)
+            bounds.append(first[1:] + done)
+            done += len(starts)
+        return np.concatenate(ids), np.concatenate(counts), np.concatenate(bounds)
 
 
 @lru_cache(maxsize=2)
