@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pricewell.llm.columns import id_or_least
 
-CHUNK_BYTES = 24 << 20
+CHUNK_BYTES = 8 << 20
 #: Name of the added chunk column; not to be used by inputs.
 CHUNK = "_chunk"
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from pricewell.llm.columns import read_table
 from pricewell.llm.tokens import word_encoder
+from pricewell.llm.words import small_batches
 from pricewell.operators.ranking import global_row_number
 from pricewell.sources.storage import freeze
 
@@ -37,7 +38,7 @@ def cut_documents(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOK
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(vocabulary)
-        for batch in batches:
+        for batch in small_batches(batches, "text"):
             ids, bounds = encoder.encode(batch.column("text"))
             row, piece, length, digest = [], [], [], []
             for i in range(batch.num_rows):

@@ -21,11 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewell.llm.columns import read_table
-from pricewell.llm.words import hash_spans, slices, text_buffers, word_spans
+from pricewell.llm.words import hash_spans, slices, small_batches, text_buffers, word_spans
 
 SPACE = "▁"
 #: Different words remembered by one worker; beyond it, the memory starts anew.
-MAX_WORDS = 2_000_000
+MAX_WORDS = 500_000
 
 
 class PieceCoder:
@@ -173,7 +173,7 @@ def encode_texts(docs: DataFrame, model: str, text_col: str = "text", name: str
     schema = docs.drop(name).schema.add(name, "array<int>")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, text_col):
             ids, bounds = piece_coder(model).encode(batch.column(text_col))
             lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids))
             yield pa.RecordBatch.from_arrays([*batch.columns, lists], names=schema.names)

@@ -16,7 +16,9 @@ import pyarrow as pa
 from pricewell.llm.words import hash_spans, slices, text_buffers, word_spans
 
 #: Words remembered by one worker; beyond it, the memory starts anew.
-MAX_WORDS = 4_000_000
+MAX_WORDS = 1_500_000
+#: Parts of words (letters or punctuation) remembered as Python objects, which take far more memory.
+MAX_PIECES = 200_000
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 #: Letters of one case and ASCII punctuation after them: two pieces for the tokenizer.
@@ -31,7 +33,7 @@ def _byte_letters() -> dict[int, str]:
 
 
 class WordEncoder:
-    """Ids by a lower-casing byte-level BPE vocabulary with word ends."""
+    """Ids by a lower-casing byte-level BPE vocabulary with word ends, of at most 65,536 ids."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -43,9 +45,9 @@ class WordEncoder:
 
     def _forget(self) -> None:
         self._keys = np.empty(0, np.uint64)
-        self._at = np.empty(0, np.int64)
-        self._count = np.empty(0, np.int64)
-        self._pool = np.empty(0, np.uint32)
+        self._at = np.empty(0, np.uint32)
+        self._count = np.empty(0, np.uint32)
+        self._pool = np.empty(0, np.uint16)
         self._pieces: dict[str, list[int]] = {"": []}
 
     def _piece(self, piece: str) -> list[int]:
@@ -71,13 +73,15 @@ class WordEncoder:
         new = np.flatnonzero(~known)
         if not len(new):
             return
+        if len(self._pieces) > MAX_PIECES:
+            self._pieces = {"": []}
         new = new[np.argsort(hashes[new])]
         new = new[np.append(True, np.diff(hashes[new]) != 0)]
         raw, base = data[starts[new].min() : ends[new].max()].tobytes(), int(starts[new].min())
         ids = [self._encode(raw[a:b]) for a, b in zip((starts[new] - base).tolist(), (ends[new] - base).tolist())]
         count = np.fromiter(map(len, ids), np.int64, len(ids))
         at = len(self._pool) + np.cumsum(count) - count
-        self._pool = np.append(self._pool, np.fromiter((i for x in ids for i in x), np.uint32, int(count.sum())))
+        self._pool = np.append(self._pool, np.fromiter((i for x in ids for i in x), np.uint16, int(count.sum())))
         place = np.searchsorted(self._keys, hashes[new])
         self._keys = np.insert(self._keys, place, hashes[new])
         self._at = np.insert(self._at, place, at)
@@ -91,8 +95,8 @@ class WordEncoder:
     def encode_words(self, column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids of all texts, the number of ids of each word, and the n + 1 word positions between texts."""
         data, offsets = text_buffers(column)
-        ids, counts, bounds, done = [np.empty(0, np.uint32)], [np.empty(0, np.int64)], [np.zeros(1, np.int64)], 0
-        for a, b in slices(offsets, 1 << 22):
+        ids, counts, bounds, done = [np.empty(0, np.uint16)], [np.empty(0, np.int64)], [np.zeros(1, np.int64)], 0
+        for a, b in slices(offsets):
             if len(self._keys) > MAX_WORDS:
                 self._forget()
             low, high = int(offsets[a]), int(offsets[b])
@@ -101,9 +105,9 @@ class WordEncoder:
             hashes = hash_spans(part, starts, ends)
             self._learn(data[low:high], starts, ends, hashes)
             place = np.searchsorted(self._keys, hashes)
-            count = self._count[place] if len(place) else np.empty(0, np.int64)
+            count = self._count[place].astype(np.int64)
             total = np.append(0, np.cumsum(count))
-            ids.append(self._pool[np.repeat(self._at[place] - total[:-1], count) + np.arange(total[-1])])
+            ids.append(self._pool[np.repeat(self._at[place].astype(np.int64) - total[:-1], count) + np.arange(total[-1])])
             counts.append(count)
             bounds.append(first[1:] + done)
             done += len(starts)

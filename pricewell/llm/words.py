@@ -89,6 +89,14 @@ def slices(offsets: np.ndarray, size: int = _SLICE_BYTES) -> Iterator[tuple[int,
         first = min(last, n)
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], text_col: str) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about a megabyte of text, so that working memory stays small."""
+    for batch in batches:
+        _, offsets = text_buffers(batch.column(text_col))
+        for first, last in slices(offsets):
+            yield batch.slice(first, last - first)
+
+
 def word_hashes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of all texts, in order, and the n + 1 positions between texts."""
     data, offsets = text_buffers(column)
