@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pricewell.llm.columns import read_table
 from pricewell.llm.words import hash_spans, slices, small_batches, text_buffers, word_spans
@@ -170,7 +171,7 @@ def piece_coder(path: str) -> PieceCoder:
 
 def encode_texts(docs: DataFrame, model: str, text_col: str = "text", name: str = "ids") -> DataFrame:
     """``docs`` with the ids of each text in ``name``; null and empty texts have none."""
-    schema = docs.drop(name).schema.add(name, "array<int>")
+    schema = docs.drop(name).schema.add(name, T.ArrayType(T.IntegerType()))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, text_col):
