@@ -38,12 +38,12 @@ def pct_change(value: Column, base: Column) -> Column:
 
 
 def strict_date(col: Column) -> Column:
-    """Parse ISO date text; NULL stays NULL and any other unparsable value fails the job.
+    """Parse date text of the form yyyy-MM-dd; NULL stays NULL and anything else fails the job.
 
     The failure does not depend on the session's ANSI setting, so a malformed
     date can never slip through as a missing one.
     """
-    parsed = col.try_cast("date")
+    parsed = F.when(col.rlike(r"^\d{4}-\d{2}-\d{2}\z"), col.try_cast("date"))
     invalid = F.raise_error(F.concat(F.lit("invalid date: "), col)).cast("date")
     return F.when(col.isNull(), F.lit(None).cast("date")).when(parsed.isNull(), invalid).otherwise(parsed)
 

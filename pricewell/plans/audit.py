@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pricewell.functions.columns import strict_date, strip_space_separators
 from pricewell.plans import clean
 from pricewell.sources import feeds
-from pricewell.sources.storage import output_dir, write_table
+from pricewell.sources.storage import output_dir, source_tag, write_table
 
 EXPAND_CHUNK = 100_000  # rows produced per task-sized chunk when expanding copies
 
@@ -124,8 +124,9 @@ def dropped_rows(raw: DataFrame, rules: FeedRules) -> DataFrame:
     return out.select(F.lit(rules.feed).alias("feed"), *cols, "reason")
 
 
-def quarantine_path(spark: SparkSession) -> str:
-    return output_dir(spark, "quarantine")
+def quarantine_path(spark: SparkSession, root: str) -> str:
+    """Where the dropped rows of the feeds under ``root`` are stored."""
+    return output_dir(spark, "quarantine", source_tag(root))
 
 
 def _raw_feeds(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -142,15 +143,17 @@ def write_quarantine(spark: SparkSession, root: str, path: str) -> DataFrame:
     counts = []
     for rules in _rules():
         target = f"{path}/{rules.feed}"
-        write_table(dropped_rows(raw[rules.feed], rules), target, partition_by=("reason",))
-        stored = spark.read.parquet(target)
+        dropped = dropped_rows(raw[rules.feed], rules)
+        write_table(dropped, target, partition_by=("reason",))
+        # A feed without dropped rows leaves no file to read a schema from.
+        stored = spark.read.schema(dropped.schema).parquet(target)
         counts.append(stored.groupBy("feed", "reason").agg(F.count(F.lit(1)).cast("long").alias("n_rows")))
     return reduce(DataFrame.unionByName, counts)
 
 
 def clean_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Dropped raw rows by feed and reason; the rows themselves go to the quarantine table."""
-    return write_quarantine(spark, root, quarantine_path(spark))
+    return write_quarantine(spark, root, quarantine_path(spark, root))
 
 
 def raw_repeat_profile(df: DataFrame, rules: FeedRules) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from pricewell.plans import marts, star
 from pricewell.plans.warehouse import Warehouse
 from pricewell.sources.csv_sink import read_csv, write_csv
-from pricewell.sources.storage import output_dir
+from pricewell.sources.storage import output_dir, source_tag
 
 
 @dataclass(frozen=True)
@@ -92,8 +92,9 @@ EXTRACTS = {
 }
 
 
-def extracts_dir(spark: SparkSession) -> str:
-    return output_dir(spark, "extracts")
+def extracts_dir(spark: SparkSession, root: str) -> str:
+    """Where the extracts of the feeds under ``root`` are stored."""
+    return output_dir(spark, "extracts", source_tag(root))
 
 
 def write_extract(spark: SparkSession, w: Warehouse, name: str, folder: str) -> int:
@@ -117,7 +118,7 @@ def export_all(spark: SparkSession, w: Warehouse, folder: str, concurrent_writes
 
 
 def _export_one(spark: SparkSession, root: str, name: str) -> DataFrame:
-    folder = extracts_dir(spark)
+    folder = extracts_dir(spark, root)
     write_extract(spark, Warehouse.from_feeds(spark, root), name, folder)
     return read_extract(spark, name, folder)
 
@@ -144,7 +145,7 @@ def export_transport_vs_fuel(spark: SparkSession, root: str) -> DataFrame:
 
 def export_extracts(spark: SparkSession, root: str) -> DataFrame:
     """All four extracts from the warehouse; rows written per extract."""
-    return export_all(spark, Warehouse.from_feeds(spark, root), extracts_dir(spark))
+    return export_all(spark, Warehouse.from_feeds(spark, root), extracts_dir(spark, root))
 
 
 # --- Oracle SQL ------------------------------------------------------------------

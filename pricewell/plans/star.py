@@ -115,7 +115,9 @@ def dim_division(spark: SparkSession, root: str) -> DataFrame:
 
 def dim_state(spark: SparkSession, root: str) -> DataFrame:
     """Distinct clean area names numbered densely in name order."""
-    return dim_state_df(clean.typed_cpi_state(feeds.cpi_state(spark, root)))
+    typed = clean.typed_cpi_state(feeds.cpi_state(spark, root))
+    # The date is looked at too, so that an invalid one fails here as in the clean table.
+    return dim_state_df(typed.where(F.col("month_date").isNotNull()))
 
 
 def fact_cpi_national(spark: SparkSession, root: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The sixteen-table warehouse: raw, clean and marts layers.
 
-``Warehouse.from_feeds`` composes every table lazily from the raw feeds.
+``Warehouse.from_feeds`` composes each table from the raw feeds when it is first used.
 ``build_warehouse`` writes the layers one after another, each layer reading
 the stored previous layer, so every write is also a lineage cut: a lost
 executor costs at most one layer's recomputation, and later joins see real
@@ -51,6 +51,19 @@ LAYERS = {
     ),
 }
 
+
+class LazyTables(dict):
+    """Tables by name, each made when it is first asked for."""
+
+    def __init__(self, makers: dict[str, Callable[[], DataFrame]]):
+        super().__init__()
+        self.makers = makers
+
+    def __missing__(self, name: str) -> DataFrame:
+        self[name] = self.makers[name]()
+        return self[name]
+
+
 @dataclass
 class Warehouse:
     """The warehouse tables by layer-qualified name (``clean.cpi_state``)."""
@@ -62,18 +75,18 @@ class Warehouse:
 
     @classmethod
     def from_feeds(cls, spark: SparkSession, root: str) -> Warehouse:
-        raw_fuel = feeds.fuel_price(spark, root)
-        raw_national = feeds.cpi_national(spark, root)
-        raw_state = feeds.cpi_state(spark, root)
-        t: dict[str, DataFrame] = {
-            "raw.fuelprice": raw_fuel,
-            "raw.cpi_headline": raw_national,
-            "raw.cpi_state": raw_state,
-            "clean.fuel_price": clean.clean_fuel_price_df(raw_fuel),
-            "clean.cpi_national": clean.clean_cpi_national_df(raw_national),
-            "clean.cpi_state": clean.clean_cpi_state_df(raw_state),
-        }
-        _add_marts(spark, t)
+        """Tables composed from the feeds on first use, so a job opens only the feeds it needs."""
+        t = LazyTables(
+            {
+                "raw.fuelprice": lambda: feeds.fuel_price(spark, root),
+                "raw.cpi_headline": lambda: feeds.cpi_national(spark, root),
+                "raw.cpi_state": lambda: feeds.cpi_state(spark, root),
+                "clean.fuel_price": lambda: clean.clean_fuel_price_df(t["raw.fuelprice"]),
+                "clean.cpi_national": lambda: clean.clean_cpi_national_df(t["raw.cpi_headline"]),
+                "clean.cpi_state": lambda: clean.clean_cpi_state_df(t["raw.cpi_state"]),
+            }
+        )
+        t.makers |= {f"marts.{name}": make for wave in _mart_waves(spark, t) for name, make in wave.items()}
         return cls(t)
 
     @classmethod
@@ -107,13 +120,6 @@ def _mart_waves(spark: SparkSession, t: dict[str, DataFrame]) -> list[dict[str,
     ]
 
 
-def _add_marts(spark: SparkSession, t: dict[str, DataFrame]) -> None:
-    """Derive the marts lazily from the clean tables in ``t``."""
-    for wave in _mart_waves(spark, t):
-        for name, make in wave.items():
-            t[f"marts.{name}"] = make()
-
-
 def build_warehouse(spark: SparkSession, root: str, path: str, concurrent_writes: int = 4) -> Warehouse:
     """Write all sixteen tables under ``path/<layer>/<table>``, replacing any earlier build.
 

@@ -9,7 +9,6 @@ temporary directory, so a lost executor can never take a result with it.
 from __future__ import annotations
 
 import hashlib
-import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,11 +21,6 @@ def shared_dir(spark: SparkSession) -> str:
     context_dir = spark.sparkContext.getCheckpointDir()
     if context_dir:
         return context_dir.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
-        # A single-machine session has no cluster: its own disk is shared by
-        # every executor thread, so a fresh folder there is safe to use.
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="pricewell-"))
-        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "No shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
         "to a location every executor can reach."

@@ -58,7 +58,7 @@ def run_landing_stream(
     verdict_log: str,
     checkpoint: str,
     file_glob: str = f"{feeds.DELIVERIES}*.parquet",
-    files_per_batch: int = 1,
+    files_per_batch: int = 1000,
     processing_time: str | None = None,
 ) -> StreamingQuery | None:
     """Land arriving delivery files.
@@ -68,9 +68,9 @@ def run_landing_stream(
     """
     stream = (
         spark.readStream.schema(DELIVERY_SCHEMA)
-        .option("pathGlobFilter", file_glob)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
+        # The pattern matches single files and folders of part files alike.
+        .parquet(f"{source_dir}/{file_glob}")
     )
 
     def land(batch: DataFrame, epoch_id: int) -> None:

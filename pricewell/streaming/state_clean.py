@@ -35,7 +35,7 @@ def run_state_clean_stream(
     table_path: str,
     checkpoint: str,
     file_glob: str = f"{feeds.CPI_STATE}*.parquet",
-    files_per_batch: int = 1,
+    files_per_batch: int = 1000,
     processing_time: str | None = None,
 ) -> StreamingQuery | None:
     """Merge arriving feed files into the clean table.
@@ -46,9 +46,9 @@ def run_state_clean_stream(
     """
     stream = (
         spark.readStream.schema(CPI_STATE_FEED_SCHEMA)
-        .option("pathGlobFilter", file_glob)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
+        # The pattern matches single files and folders of part files alike.
+        .parquet(f"{source_dir}/{file_glob}")
     )
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
