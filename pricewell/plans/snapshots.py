@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from pricewell.sources import feeds
-from pricewell.sources.deliveries import KNOWN_DATASETS, PARSED, record_fields, records_of, validate_deliveries
-from pricewell.sources.storage import output_dir, source_tag
+from pricewell.sources.deliveries import KNOWN_DATASETS, split_records, type_records, validate_deliveries
+from pricewell.sources.storage import freeze, output_dir, source_tag
 
 VERDICT_COLUMNS = ("delivery_id", "dataset_id", "fetched_at", "accepted", "reason", "n_records")
 
@@ -77,27 +77,26 @@ def current_snapshots_df(
 
 
 def snapshot_records_df(deliveries: DataFrame) -> DataFrame:
-    """One row per array element: dataset_id, delivery_id, fetched_at, record_no, record (VARIANT).
-
-    Uses the already parsed body when the rows carry it, else parses ``payload``.
-    """
-    parsed = F.col(PARSED) if PARSED in deliveries.columns else F.try_parse_json(F.col("payload"))
-    items = deliveries.select(
-        "dataset_id",
-        "delivery_id",
-        "fetched_at",
-        F.posexplode(records_of(parsed)).alias("_pos", "record"),
-    )
-    return items.select(
-        "dataset_id", "delivery_id", "fetched_at", (F.col("_pos") + 1).cast("long").alias("record_no"), "record"
-    )
+    """One row per array element: dataset_id, delivery_id, fetched_at, record_no, record (JSON text)."""
+    return split_records(deliveries.select("dataset_id", "delivery_id", "fetched_at", "payload"))
 
 
 def raw_rows_df(records: DataFrame) -> DataFrame:
     """Records as raw feed rows under the declared schema, text kept as delivered."""
-    return records.select(
-        "dataset_id", "delivery_id", "record_no", *record_fields(F.col("record"), F.col("dataset_id"))
-    )
+    return type_records(records.select("dataset_id", "delivery_id", "record_no", "record"))
+
+
+def one_copy_each(deliveries: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``deliveries`` whose id is in ``wanted``, repeated rows once.
+
+    Copies are counted on the ids alone, so only payloads that were logged
+    more than once are shuffled.
+    """
+    copies = deliveries.groupBy("delivery_id").agg(F.count(F.lit(1)).alias("_copies"))
+    found = deliveries.join(copies.join(wanted.select("delivery_id"), "delivery_id", "left_semi"), "delivery_id")
+    once = found.where(F.col("_copies") == 1)
+    repeated = found.where(F.col("_copies") > 1).dropDuplicates(["delivery_id"])
+    return once.unionByName(repeated).drop("_copies")
 
 
 def snapshot_store(spark: SparkSession, root: str) -> str:
@@ -112,27 +111,23 @@ def landed_ids(spark: SparkSession, store: str) -> DataFrame:
         return spark.createDataFrame([], "delivery_id bigint")
 
 
-def land_snapshots(spark: SparkSession, deliveries: DataFrame, store: str) -> None:
-    """Append each accepted delivery not yet in ``store`` as a snapshot version.
+def land_snapshots(spark: SparkSession, deliveries: DataFrame, store: str) -> DataFrame:
+    """Append each accepted delivery not yet in ``store`` as a snapshot version; returns all verdicts.
 
     The store is append-only: existing versions are never rewritten. A write
     that stopped before committing left no visible files, so a rerun lands
     exactly the deliveries still missing.
     """
-    checked = validate_deliveries(
-        deliveries.select("delivery_id", "dataset_id", "fetched_at", "payload"), keep_parsed=True
-    ).drop("payload")
-    # Only the parsed body travels on; the text is not parsed a second time.
-    fresh = checked.where(F.col("accepted")).join(landed_ids(spark, store), "delivery_id", "left_anti")
-    one_copy = fresh.dropDuplicates(["delivery_id"])
-    records = snapshot_records_df(one_copy).withColumn("record", F.to_json(F.col("record")))
+    verdicts = freeze(verdicts_df(deliveries))
+    fresh = verdicts.where(F.col("accepted")).join(landed_ids(spark, store), "delivery_id", "left_anti")
+    records = snapshot_records_df(one_copy_each(deliveries, fresh))
     records.write.mode("append").partitionBy("dataset_id").parquet(store)
+    return verdicts
 
 
 def read_snapshot_records(spark: SparkSession, store: str) -> DataFrame:
-    """Landed records with their VARIANT parsed back from the stored JSON text."""
-    stored = spark.read.parquet(store)
-    return stored.withColumn("record", F.parse_json(F.col("record")))
+    """Landed records, one row each, as the JSON text that was delivered."""
+    return spark.read.parquet(store)
 
 
 # --- Queries over the delivery log -----------------------------------------------
@@ -140,9 +135,7 @@ def read_snapshot_records(spark: SparkSession, store: str) -> DataFrame:
 
 def snapshot_landing(spark: SparkSession, root: str) -> DataFrame:
     """Validate every delivery and land the accepted ones; returns one verdict per delivery."""
-    log = feeds.deliveries(spark, root)
-    land_snapshots(spark, log, snapshot_store(spark, root))
-    return verdicts_df(log)
+    return land_snapshots(spark, feeds.deliveries(spark, root), snapshot_store(spark, root))
 
 
 def snapshot_fallback(spark: SparkSession, root: str, dataset: str | None = None) -> DataFrame:
@@ -157,12 +150,8 @@ def snapshot_fallback(spark: SparkSession, root: str, dataset: str | None = None
 def raw_json_scan(spark: SparkSession, root: str) -> DataFrame:
     """Records of each dataset's current snapshot as raw rows."""
     log = feeds.deliveries(spark, root)
-    chosen = current_snapshots_df(spark, verdicts_df(log)).select("delivery_id", "dataset_id")
-    # At most three chosen deliveries: broadcast, then keep one copy of each.
-    picked = log.join(F.broadcast(chosen), ["delivery_id", "dataset_id"], "left_semi").dropDuplicates(
-        ["delivery_id"]
-    )
-    return raw_rows_df(snapshot_records_df(picked))
+    chosen = freeze(current_snapshots_df(spark, verdicts_df(log)))
+    return raw_rows_df(snapshot_records_df(one_copy_each(log, chosen)))
 
 
 # --- Oracle SQL ------------------------------------------------------------------

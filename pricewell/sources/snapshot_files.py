@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewell.sources.deliveries import KNOWN_DATASETS, record_fields, records_of, validate_deliveries
+from pricewell.sources.deliveries import KNOWN_DATASETS, split_records, type_records, validate_deliveries
 
 FEED_COLUMNS = {
     "cpi_headline": ("date", "division", "index"),
@@ -35,14 +35,5 @@ def read_snapshot_files(spark: SparkSession, path: str, dataset_id: str) -> Data
     checked = validate_deliveries(files.withColumn("dataset_id", F.lit(dataset_id)))
     failure = F.raise_error(F.concat(F.lit("bad snapshot file "), F.col("source_file"), F.lit(": "), F.col("reason")))
     guarded = checked.withColumn("payload", F.when(F.col("accepted"), F.col("payload")).otherwise(failure.cast("string")))
-    items = guarded.select(
-        "dataset_id",
-        "source_file",
-        F.posexplode(records_of(F.try_parse_json(F.col("payload")))).alias("_pos", "record"),
-    )
-    typed = items.select(
-        "source_file",
-        (F.col("_pos") + 1).cast("long").alias("record_no"),
-        *record_fields(F.col("record"), F.col("dataset_id")),
-    )
+    typed = type_records(split_records(guarded.select("dataset_id", "source_file", "payload")))
     return typed.select(*FEED_COLUMNS[dataset_id], "source_file", "record_no")

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from pricewell.plans.snapshots import VERDICT_COLUMNS, current_snapshots_df, land_snapshots, verdicts_df
+from pricewell.plans.snapshots import VERDICT_COLUMNS, current_snapshots_df, land_snapshots
 from pricewell.sources import feeds
 from pricewell.sources.storage import output_dir, source_tag
 
@@ -44,10 +44,8 @@ def read_verdicts(spark: SparkSession, path: str) -> DataFrame:
 
 def land_batch(spark: SparkSession, batch: DataFrame, store: str, verdict_log: str) -> None:
     """Land one batch of deliveries and log verdicts of ids not seen before."""
-    land_snapshots(spark, batch, store)
-    fresh = verdicts_df(batch).join(
-        read_verdicts(spark, verdict_log).select("delivery_id"), "delivery_id", "left_anti"
-    )
+    verdicts = land_snapshots(spark, batch, store)
+    fresh = verdicts.join(read_verdicts(spark, verdict_log).select("delivery_id"), "delivery_id", "left_anti")
     fresh.write.mode("append").parquet(verdict_log)
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricewell.plans import snapshots
-from pricewell.sources.deliveries import validate_deliveries
+from pricewell.sources.deliveries import judge_body, validate_deliveries
 
 SCHEMA = "delivery_id bigint, dataset_id string, fetched_at timestamp, status_code int, payload string"
 T0 = datetime.datetime(2025, 1, 1)
@@ -39,6 +39,26 @@ BODIES = {
     11: ("cpi_headline", '[{"date": "2024-01-01", "division": "01", "index": 99.9}]', None, 1),
     12: ("cpi_state", '[{"a": 1}] trailing', "not_json", None),
 }
+# Made up for the test: bodies that lenient JSON readers misjudge.
+STRICT_BODIES = {
+    '[{"a":1}][{"b":2}]': ("not_json", None),
+    '[{"a":1}] oops]': ("not_json", None),
+    "502 Bad Gateway": ("not_json", None),
+    '{"a":1} {"b":2}': ("not_json", None),
+    '[{"a":1,}]': ("not_json", None),
+    '[{"a":1},]': ("not_json", None),
+    '[{"a":NaN}]': ("not_json", None),
+    "[{'a':1}]": ("not_json", None),
+    '[{"a":01}]': ("not_json", None),
+    "": ("not_json", None),
+    "[": ("not_json", None),
+    "7": ("not_array", None),
+    " [ ] ": ("empty_array", None),
+    '[{"a":1}, null]': ("not_object", None),
+    '[{"a":1,"a":2}]': (None, 1),
+    '\n[ {"a":1} ,\t{} ]\n': (None, 2),
+    '[{"a":' + "[" * 1200 + "]" * 1200 + "}]": (None, 1),
+}
 
 
 @pytest.fixture()
@@ -53,6 +73,22 @@ def test_validation_reasons(spark, log):
     assert got == {i: (reason, n) for i, (_, _, reason, n) in BODIES.items()}
 
 
+@pytest.mark.parametrize("body", STRICT_BODIES)
+def test_only_whole_standard_json_is_accepted(body):
+    assert judge_body(body) == STRICT_BODIES[body]
+
+
+def test_number_text_stays_as_delivered(spark):
+    digits = "12345678901234567890123456789012345678901234567890"
+    texts = ["1.50", "7.0", "1e2", digits, "-0"]
+    # Made up for the test: numbers where text is expected, and half of a character pair.
+    body = "[" + ",".join(f'{{"division": {t}, "index": {t}}}' for t in texts) + ', {"division": "\\ud800x"}]'
+    df = spark.createDataFrame([(1, "cpi_headline", T0, 200, body)], SCHEMA)
+    rows = snapshots.raw_rows_df(snapshots.snapshot_records_df(df)).orderBy("record_no").collect()
+    assert [r.division for r in rows] == [*texts, "\ufffdx"]
+    assert [r["index"] for r in rows] == [*map(float, texts), None]
+
+
 def test_status_code_is_ignored(spark):
     df = spark.createDataFrame([(1, "fuelprice", T0, 502, '[{"date": "2024-01-04"}]')], SCHEMA)
     assert validate_deliveries(df).collect()[0].accepted is True
