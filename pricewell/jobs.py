@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricewell.plans import areas, audit, clean, extracts, fuel, marts, quality, report, snapshots, star, warehouse
+from pricewell.plans import areas, audit, clean, extracts, fuel, marts, quality, report, snapshot_build, snapshots, star, warehouse
 from pricewell.streaming import landing, state_clean
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -101,5 +101,6 @@ JOBS: dict[str, Job] = {
     # warehouse
     "warehouse_build": warehouse.warehouse_build,
     "warehouse_inventory": warehouse.warehouse_inventory,
+    "snapshot_warehouse_build": snapshot_build.snapshot_warehouse_build,
     "streaming_state_clean": state_clean.streaming_state_clean,
 }

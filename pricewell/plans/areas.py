@@ -181,10 +181,7 @@ def state_explorer(spark: SparkSession, root: str) -> DataFrame:
     """Growth since 2018 of the areas that are highest and lowest in the newest month."""
     raw = feeds.cpi_state(spark, root)
     yoy = marts.cpi_yoy_state_df(clean.clean_cpi_state_df(raw))
-    extremes = report.latest_extremes_df(
-        report.division_latest_ranking_df(marts.cpi_yoy_national(spark, root)),
-        report.state_latest_ranking_df(yoy, marts.newest_state_month(raw)),
-    ).where(F.col("indicator").isin("highest_state", "lowest_state"))
+    extremes = report.state_extremes_df(report.state_latest_df(yoy, marts.newest_state_month(raw)))
     return state_explorer_df(yoy, extremes.select(F.col("label").alias("state_name")))
 
 

@@ -33,25 +33,33 @@ def _in_index_range(col: str = "index"):
     return F.col(col).between(F.lit(INDEX_LOW), F.lit(INDEX_HIGH))
 
 
-def clean_fuel_price_df(raw: DataFrame) -> DataFrame:
+def typed_fuel_price(raw: DataFrame) -> DataFrame:
+    """Filtered and typed fuel level rows before deduplication."""
     kept = keep_record_type(require_present(raw, ["date"]), "series_type", "level")
-    typed = kept.select(
+    return kept.select(
         strict_date(F.col("date")).alias("price_date"),
         F.col("ron95").cast("double").alias("ron95_rm"),
         F.col("ron97").cast("double").alias("ron97_rm"),
         F.col("diesel").cast("double").alias("diesel_rm"),
     )
-    return keep_first_per_key(typed, ["price_date"], list(FUEL_COLUMNS))
 
 
-def clean_cpi_national_df(raw: DataFrame) -> DataFrame:
+def clean_fuel_price_df(raw: DataFrame) -> DataFrame:
+    return keep_first_per_key(typed_fuel_price(raw), ["price_date"], list(FUEL_COLUMNS))
+
+
+def typed_cpi_national(raw: DataFrame) -> DataFrame:
+    """Filtered and typed national rows before deduplication."""
     kept = require_present(raw, ["date", "index"]).where(_in_index_range())
-    typed = kept.select(
+    return kept.select(
         strict_date(F.col("date")).alias("month_date"),
         F.col("division").cast("string").alias("division_code"),
         F.col("index").cast("double").alias("cpi_index"),
     )
-    return keep_min_per_key(typed, ["month_date", "division_code"], "cpi_index")
+
+
+def clean_cpi_national_df(raw: DataFrame) -> DataFrame:
+    return keep_min_per_key(typed_cpi_national(raw), ["month_date", "division_code"], "cpi_index")
 
 
 def typed_cpi_state(raw: DataFrame) -> DataFrame:

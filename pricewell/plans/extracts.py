@@ -103,7 +103,7 @@ def write_extract(spark: SparkSession, w: Warehouse, name: str, folder: str) ->
 
 
 def read_extract(spark: SparkSession, name: str, folder: str) -> DataFrame:
-    return read_csv(spark, f"{folder}/{name}", EXTRACTS[name].read_schema)
+    return read_csv(spark, f"{folder}/{name}", EXTRACTS[name].headers, EXTRACTS[name].read_schema)
 
 
 def export_all(spark: SparkSession, w: Warehouse, folder: str, concurrent_writes: int = 4) -> DataFrame:

@@ -1,80 +1,55 @@
 """Incremental upkeep of the clean area table by natural-key merge.
 
 A batch of raw area rows is cleaned exactly as the full clean job, then
-merged into the stored table: a new key is inserted, and for a stored key
-the smaller level stays. ``min`` is commutative, associative and idempotent,
-so any split of the feed into batches, in any order, merged any number of
-times, ends at the same table as cleaning the whole feed at once.
-
-The stored table is partitioned by month and by a hash bucket of the area
-name. A merge reads and rewrites only the (month, bucket) cells its batch
-touches (dynamic partition overwrite), so a small late batch rewrites a small
-part of the table; the merged cells are checkpointed first so the job never
-reads the files it replaces.
+appended to the stored table; reading keeps the smallest level per key. ``min``
+is commutative, associative and idempotent, so any split of the feed into
+batches, in any order, merged any number of times, ends at the same table as
+cleaning the whole feed at once.
+
+A merge never rewrites or removes a stored file. One that stops halfway leaves
+earlier batches as they were, and running it again completes it. Its cost
+depends on the batch alone, and its work is spread by key, even where a batch
+holds a single month. ``compact`` writes the table anew once many batches
+have piled up.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from pricewell.operators.cleaning import keep_min_per_key
 from pricewell.plans.clean import clean_cpi_state_df
-from pricewell.sources.storage import freeze
+from pricewell.sources.storage import write_table
 
 KEYS = ["month_date", "state_name", "division_code"]
-DEFAULT_BUCKETS = 4  # area-name hash buckets per month: the unit a merge rewrites
-COLUMNS = [*KEYS, "cpi_index"]
 CLEAN_STATE_SCHEMA = "month_date date, state_name string, division_code string, cpi_index double"
 
 
 def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
-    """The stored clean table (empty if nothing was merged yet), columns in clean order."""
-    return _read_stored(spark, path).select(*COLUMNS)
-
-
-def _read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The clean table over all batches merged so far (empty if there were none)."""
     try:
-        return spark.read.parquet(path)
+        stored = spark.read.schema(CLEAN_STATE_SCHEMA).parquet(path)
     except AnalysisException:
-        return spark.createDataFrame([], CLEAN_STATE_SCHEMA + ", bucket int")
-
+        return spark.createDataFrame([], CLEAN_STATE_SCHEMA)
+    return keep_min_per_key(stored, KEYS, "cpi_index")
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64(F.col("state_name")), F.lit(buckets)).cast("int")
 
+def merge_batch(path: str, raw_batch: DataFrame) -> None:
+    """Merge one batch of raw area rows into the clean table at ``path``."""
+    # Sorted files let a filter on months skip most row groups.
+    clean_cpi_state_df(raw_batch).sortWithinPartitions(*KEYS).write.mode("append").parquet(path)
 
-def merge_batch(spark: SparkSession, path: str, raw_batch: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Upsert one batch of raw area rows into the clean table at ``path``.
 
-    The table is partitioned by month and by a hash bucket of the area name,
-    and only the (month, bucket) cells the batch touches are read and
-    rewritten. ``buckets`` must stay the same for the life of a table.
-    """
-    cleaned = clean_cpi_state_df(raw_batch).withColumn("bucket", _bucket(buckets))
-    # At most (months in the calendar span x buckets) rows: a bounded broadcast,
-    # which also lets dynamic partition pruning skip untouched cells.
-    touched = F.broadcast(cleaned.select("month_date", "bucket").distinct())
-    current = _read_stored(spark, path).join(touched, ["month_date", "bucket"], "left_semi")
-    # Both sides are already unique per key, so combining before a shuffle would
-    # gain nothing; clustering by cell instead makes the key aggregate need no
-    # further exchange and leaves one file per rewritten cell.
-    both = current.unionByName(cleaned).repartition("month_date", "bucket")
-    merged = keep_min_per_key(both, [*KEYS, "bucket"], "cpi_index")
-    merged = freeze(merged.select(*COLUMNS, "bucket"))
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month_date", "bucket")
-        .parquet(path)
-    )
-
-
-def merge_batches(
-    spark: SparkSession, path: str, batches: list[DataFrame], buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
+def merge_batches(spark: SparkSession, path: str, batches: list[DataFrame]) -> DataFrame:
     """Merge ``batches`` in order and return the stored table."""
     for batch in batches:
-        merge_batch(spark, path, batch, buckets)
+        merge_batch(path, batch)
     return read_clean_table(spark, path)
+
+
+def compact(spark: SparkSession, path: str, target: str) -> None:
+    """Write the table at ``path`` to ``target`` with one row per key; later merges go there."""
+    if path.rstrip("/") == target.rstrip("/"):
+        raise ValueError("the compacted table needs a folder of its own")
+    write_table(read_clean_table(spark, path), target, sort_by=tuple(KEYS))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pricewell.operators.timeseries import series_breaks
 from pricewell.plans import star
-from pricewell.plans.warehouse import Warehouse, build_warehouse, warehouse_path
+from pricewell.plans.warehouse import Warehouse, build_warehouse, raw_feeds, warehouse_path
 
 MIN_ROWS = {
     "clean.fuel_price": 400,
@@ -221,7 +221,7 @@ def dq_freshness(spark: SparkSession, root: str) -> DataFrame:
 
 def dq_suite(spark: SparkSession, root: str) -> DataFrame:
     """Build the warehouse, then run every check on the stored tables."""
-    built = build_warehouse(spark, root, warehouse_path(spark, root))
+    built = build_warehouse(spark, raw_feeds(spark, root), warehouse_path(spark, root))
     return run_suite(built)
 
 

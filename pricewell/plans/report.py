@@ -69,10 +69,14 @@ def division_latest_ranking_df(yoy_national: DataFrame) -> DataFrame:
     return ranked.select("division_name", "yoy_pct", (F.col("yoy_pct") > headline).alias("above_headline"))
 
 
-def state_latest_ranking_df(yoy_state: DataFrame, newest=None) -> DataFrame:
+def state_latest_df(yoy_state: DataFrame, newest=None) -> DataFrame:
     latest = rows_at_latest(yoy_state, "month_date", newest).where(F.col("yoy_pct").isNotNull())
+    return latest.select("state_name", "yoy_pct")
+
+
+def state_latest_ranking_df(yoy_state: DataFrame, newest=None) -> DataFrame:
     ranked = global_row_number(
-        latest.select("state_name", "yoy_pct"),
+        state_latest_df(yoy_state, newest),
         [F.col("yoy_pct").asc(), F.col("state_name").asc()],
         "rank_asc",
     )
@@ -102,12 +106,17 @@ def _extreme(df: DataFrame, indicator: str, label: str, largest: bool) -> DataFr
     )
 
 
-def latest_extremes_df(division_ranking: DataFrame, state_ranking: DataFrame) -> DataFrame:
+def state_extremes_df(state_latest: DataFrame) -> DataFrame:
+    return _extreme(state_latest, "highest_state", "state_name", True).unionByName(
+        _extreme(state_latest, "lowest_state", "state_name", False)
+    )
+
+
+def latest_extremes_df(division_latest: DataFrame, state_latest: DataFrame) -> DataFrame:
     return (
-        _extreme(division_ranking, "hottest_division", "division_name", True)
-        .unionByName(_extreme(division_ranking, "coolest_division", "division_name", False))
-        .unionByName(_extreme(state_ranking, "highest_state", "state_name", True))
-        .unionByName(_extreme(state_ranking, "lowest_state", "state_name", False))
+        _extreme(division_latest, "hottest_division", "division_name", True)
+        .unionByName(_extreme(division_latest, "coolest_division", "division_name", False))
+        .unionByName(state_extremes_df(state_latest))
     )
 
 
@@ -255,7 +264,11 @@ def transport_fuel_correlation(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_extremes(spark: SparkSession, root: str) -> DataFrame:
     """Hottest and coolest division, highest and lowest area, newest month."""
-    return latest_extremes_df(division_latest_ranking(spark, root), state_latest_ranking(spark, root))
+    raw = feeds.cpi_state(spark, root)
+    yoy = marts.cpi_yoy_state_df(clean.clean_cpi_state_df(raw))
+    return latest_extremes_df(
+        division_latest_ranking(spark, root), state_latest_df(yoy, marts.newest_state_month(raw))
+    )
 
 
 def fuel_latest_non_null(spark: SparkSession, root: str) -> DataFrame:

@@ -100,11 +100,14 @@ def fact_fuel_price_df(clean_fuel: DataFrame) -> DataFrame:
 
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
-    """Every date seen in the clean tables, with year, month, label and quarter."""
+    """Every date seen in the clean tables, with year, month, label and quarter.
+
+    Deduplication keeps every key's date, so the rows before it tell the same dates.
+    """
     return dim_date_df(
-        clean.clean_fuel_price(spark, root),
-        clean.clean_cpi_national(spark, root),
-        clean.clean_cpi_state(spark, root),
+        clean.typed_fuel_price(feeds.fuel_price(spark, root)),
+        clean.typed_cpi_national(feeds.cpi_national(spark, root)),
+        clean.typed_cpi_state(feeds.cpi_state(spark, root)),
     )
 
 

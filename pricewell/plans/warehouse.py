@@ -87,6 +87,11 @@ class Warehouse:
             }
         )
         t.makers |= {f"marts.{name}": make for wave in _mart_waves(spark, t) for name, make in wave.items()}
+        # These two list values that deduplication keeps, so they need not wait for it.
+        t.makers |= {
+            "marts.dim_date": lambda: star.dim_date(spark, root),
+            "marts.dim_state": lambda: star.dim_state(spark, root),
+        }
         return cls(t)
 
     @classmethod
@@ -120,9 +125,22 @@ def _mart_waves(spark: SparkSession, t: dict[str, DataFrame]) -> list[dict[str,
     ]
 
 
-def build_warehouse(spark: SparkSession, root: str, path: str, concurrent_writes: int = 4) -> Warehouse:
+def raw_feeds(spark: SparkSession, root: str) -> dict[str, Callable[[], DataFrame]]:
+    """The raw tables as the feeds below ``root``."""
+    return {
+        "fuelprice": lambda: feeds.fuel_price(spark, root),
+        "cpi_headline": lambda: feeds.cpi_national(spark, root),
+        "cpi_state": lambda: feeds.cpi_state(spark, root),
+    }
+
+
+def build_warehouse(
+    spark: SparkSession, raw: dict[str, Callable[[], DataFrame]], path: str, concurrent_writes: int = 4
+) -> Warehouse:
     """Write all sixteen tables under ``path/<layer>/<table>``, replacing any earlier build.
 
+    ``raw`` makes the three tables of the raw layer by name; the others follow from them.
+
     Tables of one layer (or one dependency wave of the marts) are independent,
     so their writes run as concurrent Spark jobs; each later wave reads the
     stored tables of earlier ones. Every table is written with ``overwrite``,
@@ -143,14 +161,7 @@ def build_warehouse(spark: SparkSession, root: str, path: str, concurrent_writes
                 t[f"{layer}.{name}"] = future.result()
 
     t: dict[str, DataFrame] = {}
-    run_wave(
-        "raw",
-        {
-            "fuelprice": lambda: feeds.fuel_price(spark, root),
-            "cpi_headline": lambda: feeds.cpi_national(spark, root),
-            "cpi_state": lambda: feeds.cpi_state(spark, root),
-        },
-    )
+    run_wave("raw", raw)
     run_wave(
         "clean",
         {
@@ -217,7 +228,7 @@ def warehouse_path(spark: SparkSession, root: str) -> str:
 
 def warehouse_build(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild the warehouse from the feeds and list what was written."""
-    built = build_warehouse(spark, root, warehouse_path(spark, root))
+    built = build_warehouse(spark, raw_feeds(spark, root), warehouse_path(spark, root))
     return inventory(spark, built)
 
 
@@ -237,7 +248,7 @@ def warehouse_inventory(spark: SparkSession, root: str) -> DataFrame:
     """
     found = catalog_warehouse(spark)
     if found is None or not _built_from(spark, found, root):
-        build_warehouse(spark, root, warehouse_path(spark, root))
+        build_warehouse(spark, raw_feeds(spark, root), warehouse_path(spark, root))
         found = catalog_warehouse(spark)
     return inventory(spark, found)
 

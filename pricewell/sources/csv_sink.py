@@ -3,9 +3,11 @@
 An extract is written once: the row count is observed during the write
 (``DataFrame.observe``) instead of counting in a second pass. Values keep
 their white space (tabs, no-break spaces), fields holding a comma, a quote or
-a line break are quoted with inner quotes doubled, and NULL is an empty
-field. Bounded extracts may be written as one file; unbounded ones are
-written as ordered part files, each a complete CSV with its header line.
+a line break are quoted with inner quotes doubled, NULL is an empty field and
+empty text a pair of quotes. Bounded extracts may be written as one file;
+unbounded ones are ordered part files. Either way the header is the first line
+of the first file and stands nowhere else, so that the files in order of their
+names make one CSV.
 """
 
 from __future__ import annotations
@@ -17,15 +19,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CSV_OPTIONS = {
-    "header": "true",
+    "header": "false",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "dateFormat": "yyyy-MM-dd",
     "encoding": "UTF-8",
 }
+# When reading, an empty field must not equal what a pair of quotes gives.
+_NO_VALUE = "\x00"
 
 
 def write_csv(
@@ -41,15 +43,30 @@ def write_csv(
     """
     # Named after the target, so concurrent writes never share an observation.
     observation = Observation(f"rows written to {path}")
-    ordered = df.orderBy(*[F.col(c).asc_nulls_last() for c in order])
-    named = ordered.select(*[F.col(c).alias(h) for c, h in zip(df.columns, headers)])
-    observed = named.observe(observation, F.count(F.lit(1)).alias("rows"))
+    texts = [F.col(c).cast("string").alias(f"text_{i}") for i, c in enumerate(df.columns)]
+    rows = df.select(F.lit(1).alias("is_row"), *[F.col(c).alias(f"key_{i}") for i, c in enumerate(order)], *texts)
+    head = df.sparkSession.range(1).select(
+        F.lit(0).alias("is_row"),
+        *[F.lit(None).cast(df.schema[c].dataType).alias(f"key_{i}") for i, c in enumerate(order)],
+        *[F.lit(h).alias(f"text_{i}") for i, h in enumerate(headers)],
+    )
+    keys = [F.col(f"key_{i}").asc_nulls_last() for i in range(len(order))]
+    ordered = head.unionByName(rows).orderBy("is_row", *keys)
+    observed = ordered.observe(observation, F.coalesce(F.sum("is_row"), F.lit(0)).alias("rows"))
+    written = observed.select(*[f"text_{i}" for i in range(len(headers))])
     if single_file:
-        observed = observed.coalesce(1)
-    observed.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+        written = written.coalesce(1)
+    written.write.mode("overwrite").options(**CSV_OPTIONS, nullValue="").csv(path)
     return int(observation.get["rows"])
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read an extract back under ``schema`` (header lines are skipped)."""
-    return spark.read.options(**CSV_OPTIONS).option("multiLine", "true").schema(schema).csv(path)
+def read_csv(spark: SparkSession, path: str, headers: Sequence[str], schema: T.StructType) -> DataFrame:
+    """Read an extract back under ``schema``, without its header line."""
+    texts = T.StructType([T.StructField(name, T.StringType()) for name in schema.names])
+    lines = spark.read.options(**CSV_OPTIONS, nullValue=_NO_VALUE, multiLine="true").schema(texts).csv(path)
+    is_header = F.lit(True)
+    for name, header in zip(schema.names, headers):
+        is_header &= F.col(f"`{name}`").eqNullSafe(F.lit(header))
+    return lines.where(~is_header).select(
+        *[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields]
+    )

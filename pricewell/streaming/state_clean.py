@@ -52,7 +52,7 @@ def run_state_clean_stream(
     )
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        merge_batch(batch.sparkSession, table_path, batch)
+        merge_batch(table_path, batch)
 
     writer = (
         stream.writeStream.foreachBatch(merge)
@@ -67,7 +67,7 @@ def run_state_clean_stream(
 
 def streaming_state_clean(spark: SparkSession, root: str) -> DataFrame:
     """The clean area table maintained by the stream over the feed folder ``root``."""
-    base = output_dir(spark, "stream_state_clean", source_tag(root))
+    base = output_dir(spark, "state_stream", source_tag(root))
     table = f"{base}/table"
     run_state_clean_stream(spark, root, table, f"{base}/checkpoint")
     return read_clean_table(spark, table)

@@ -27,6 +27,7 @@ def test_csv_round_trip_keeps_awkward_text(spark, scratch):
         (datetime.date(2024, 2, 1), "  spaced ", -0.25),
         (datetime.date(2024, 3, 1), "Ünïcödé", 1e-7),
         (datetime.date(2024, 3, 1), None, 3.0),
+        (datetime.date(2024, 3, 1), "", 4.0),
     ]
     df = spark.createDataFrame(rows, "month date, name string, value double")
     path = f"{scratch}/csv-round-trip"
@@ -38,7 +39,7 @@ def test_csv_round_trip_keeps_awkward_text(spark, scratch):
         text = fh.read()
     assert text.splitlines()[0] == "Month,Name,Value %"
     assert '"Housing, Water"' in text and '"Say ""hi"""' in text
-    back = read_csv(spark, path, df.schema)
+    back = read_csv(spark, path, ("Month", "Name", "Value %"), df.schema)
     assert same_rows(back, df)
 
 
@@ -54,6 +55,33 @@ def test_single_file_extract_is_in_order(spark, scratch):
     assert keys == sorted(keys) and len(keys) == 300
 
 
+def test_part_files_share_one_header(spark, scratch):
+    df = spark.range(1000).select(F.col("id").cast("string").alias("name"), "id").repartition(5)
+    path = f"{scratch}/csv-parts"
+    # Small results would otherwise end up in one file.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    assert write_csv(df, path, ("Name", "Number"), ("id",)) == 1000
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = sorted(glob.glob(os.path.join(path, "*.csv")))
+    lines = [line for name in files for line in open(name, encoding="utf-8").read().splitlines()]
+    assert len(files) > 1 and lines == ["Name,Number", *[f"{i},{i}" for i in range(1000)]]
+
+
+def test_stopped_merge_loses_nothing(spark, odd_root, scratch):
+    raw = feeds.cpi_state(spark, odd_root)
+    first, second = raw.randomSplit([1.0, 1.0], seed=7)
+    table = f"{scratch}/merge-stopped"
+    incremental.merge_batch(table, first)
+    # What a merge that stopped while its files were moved in leaves: part of its rows.
+    incremental.merge_batch(table, second.sample(0.5, seed=1))
+    assert incremental.read_clean_table(spark, table).count() >= clean.clean_cpi_state_df(first).count()
+    incremental.merge_batch(table, second)
+    full = clean.clean_cpi_state_df(raw)
+    assert same_rows(incremental.read_clean_table(spark, table), full)
+    incremental.compact(spark, table, f"{table}-2")
+    assert same_rows(spark.read.parquet(f"{table}-2"), full)
+
+
 def test_merge_any_split_and_order_equals_full_clean(spark, odd_root, scratch):
     raw = feeds.cpi_state(spark, odd_root)
     batches = raw.randomSplit([1.0, 1.0, 3.0], seed=42)

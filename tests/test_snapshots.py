@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricewell.plans import snapshots
+from pricewell.plans.snapshot_build import build_from_deliveries
 from pricewell.sources.deliveries import judge_body, validate_deliveries
 
 SCHEMA = "delivery_id bigint, dataset_id string, fetched_at timestamp, status_code int, payload string"
@@ -126,6 +127,17 @@ def test_raw_rows_keep_text_and_parse_numbers(spark, log):
     assert fuel.state is None and fuel.ron95 == 2.05 and fuel["index"] is None  # fields a dataset lacks are NULL
 
 
+def test_bad_delivery_leaves_the_build_unchanged(spark, log, scratch):
+    store, path = f"{scratch}/build-store", f"{scratch}/build"
+    before = build_from_deliveries(spark, log, store, path).collect()
+    sources = {r.table_name: (r.delivery_id, r.n_rows) for r in before if r.layer == "raw"}
+    assert sources == {"cpi_state": (1, 3), "fuelprice": (10, 1), "cpi_headline": (11, 1)}
+    assert len(before) == 16 and all(r.delivery_id is None for r in before if r.layer != "raw")
+    # Made up for the test: a refresh that fetched an error page.
+    later = spark.createDataFrame([(99, "cpi_state", at(99), 502, "Bad Gateway")], SCHEMA)
+    assert build_from_deliveries(spark, log.unionByName(later), store, path).collect() == before
+
+
 def test_landing_is_append_only_and_idempotent(spark, log, scratch):
     store = f"{scratch}/snapshot-store-test"
     snapshots.land_snapshots(spark, log, store)
