@@ -110,6 +110,19 @@ def test_near_duplicate_classes(docs, rows, no_docs):
     assert near_dups.near_duplicates(no_docs).count() == 0
 
 
+def test_similar_pages_are_found_among_many_of_one_template(spark):
+    """Made-up pages that share three quarters of their words; some have a copy with a few words changed."""
+    template = [f"t{k}" for k in range(260)]
+    pages = []
+    for i in range(500):
+        own = [f"p{i}x{k}" for k in range(44)]
+        pages.append((2 * i, " ".join(template + own)))
+        if i % 5 == 0:
+            pages.append((2 * i + 1, " ".join(template + own[:14] + [f"q{i}x{k}" for k in range(30)])))
+    found = near_dups.near_duplicates(spark.createDataFrame(pages, "doc_id long, text string").repartition(4)).collect()
+    assert sorted((r["doc_id"], r["class_id"]) for r in found) == [(i, i - i % 2) for i, _ in pages]
+
+
 def test_packing_fills_sequences_without_gaps(docs, rows, no_docs):
     found = packing.pack_texts(docs).collect()
     sequences: dict[int, list] = {}
