@@ -106,7 +106,8 @@ def test_near_duplicate_classes(docs, rows, no_docs):
     found = near_dups.near_duplicates(docs).collect()
     assert sorted((ident(r["doc_id"]), ident(r["class_id"])) for r in found) == expected
     kept = near_dups.drop_near_duplicates(docs).collect()
-    assert len({r["doc_id"] for r in kept}) == len(kept) and kept[0].asDict().keys() == set(docs.columns)
+    assert sorted(ident(r["doc_id"]) for r in kept) == sorted(groups.values())
+    assert kept[0].asDict().keys() == set(docs.columns)
     assert near_dups.near_duplicates(no_docs).count() == 0
 
 
