@@ -178,3 +178,13 @@ def test_word_counts_of_language_model_scores(docs, rows):
     found = lm_scoring.score_texts(docs, held_out, vocabulary).collect()
     assert order((r[0], r[2], r[3], r[4], round(r[5], 6)) for r in found) == order(expected)
     assert all(r["score"] < 0 for r in found)
+
+
+def test_language_model_learns_from_whole_texts(spark):
+    """Made-up texts that start with long stretches of one word and end in a strict order of others."""
+    order_of_words = "red green blue white black brown " * 40
+    texts = [(5 * i, "start " * 4000 + order_of_words) for i in range(30)] + [(2, order_of_words), (7, " ".join(sorted(order_of_words.split())[::-1][k * 37 % 240] for k in range(240)))]
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    found = lm_scoring.score_texts(spark.createDataFrame(texts, "doc_id long, text string"), F.col("doc_id") % 5 == 2, vocabulary)
+    score = {r["doc_id"]: r["score"] for r in found.where("held_out").collect()}
+    assert score[2] > score[7] / 2
