@@ -11,10 +11,8 @@ from pyspark.sql import functions as F
 
 from pricewell.llm.columns import ascii_lower, id_or_least, let, read_table, strip_space, text_or_empty
 
-#: A line is boilerplate if more than so many different texts of its host hold it ...
+#: A line is boilerplate if more than so many different texts of its host hold it.
 MAX_TEXTS_PER_LINE = 20
-#: ... and more than this share of the host's documents do.
-MAX_SHARE_PER_LINE = 0.002
 #: A document is rejected if less than this share of its characters is left.
 MIN_SHARE_LEFT = 0.3
 MIN_WORDS = 50
@@ -94,19 +92,14 @@ def boilerplate_chars(docs: DataFrame, id_col: str, text_col: str, host_col: str
     ).withColumn("_line", strip_space(F.col("_line")))
     keyed = lines.where(F.col("_line") != "").select(
         F.xxhash64("_host", ascii_lower(F.col("_line"))).alias("_key"),
-        F.xxhash64("_host").alias("_host"), "_doc", "_text", F.length("_line").alias("_chars"),
-    )
-    sizes = docs.groupBy(F.xxhash64(F.coalesce(F.col(host_col).cast("string"), F.lit(""))).alias("_h")).agg(
-        F.count(F.lit(1)).alias("_docs")
+        "_doc", "_text", F.length("_line").alias("_chars"),
     )
     frequent = (
-        keyed.groupBy("_key", "_host", "_text")
+        keyed.groupBy("_key", "_text")
         .agg(F.min("_doc").alias("_first"))
-        .groupBy("_key", "_host")
+        .groupBy("_key")
         .agg(F.count(F.lit(1)).alias("_texts"), F.min("_first").alias("_first"))
         .where(F.col("_texts") > MAX_TEXTS_PER_LINE)
-        .join(sizes, F.col("_host") == F.col("_h"))
-        .where(F.col("_texts") > F.col("_docs") * F.lit(MAX_SHARE_PER_LINE))
         .select(F.bitwise_not("_key").alias("_frequent"), "_first")
     )
     return (

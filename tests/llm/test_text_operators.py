@@ -64,6 +64,16 @@ def test_boilerplate_documents_are_rejected_but_the_first(spark):
     assert {r["doc_id"] for r in kept.collect()} == {0, *range(100, 140)}
 
 
+def test_boilerplate_is_found_on_large_hosts(spark):
+    """Made-up pages: few share a menu, among very many clean texts of the same host."""
+    menu = "\n".join(f"entry{k} leads{k} to{k} page{k} of{k} this{k} host{k}" for k in range(12))
+    pages = spark.range(30).select(F.col("id").alias("doc_id"), F.concat(F.lit(f"{menu}\npage "), "id").alias("text"))
+    words = F.transform(F.sequence(F.lit(1), F.lit(60)), lambda k: F.concat_ws("x", "id", k))
+    clean = spark.range(100, 20_100).select(F.col("id").alias("doc_id"), F.array_join(words, " ").alias("text"))
+    kept = quality.drop_poor_documents(pages.unionByName(clean).withColumn("source", F.lit("h")))
+    assert {r["doc_id"] for r in kept.select("doc_id").collect()} == {0, *range(100, 20_100)}
+
+
 def test_repeated_passages_are_cut(docs, rows, no_docs):
     first, texts = {}, []
     for row in rows:
