@@ -20,7 +20,7 @@ MAX_PERCENT_REPEATED = 50
 _SPACES = r"[ \t-\r]+"
 
 
-def _words(text: Column) -> Column:
+def split_words(text: Column) -> Column:
     return F.filter(F.split(text, _SPACES), lambda word: word != F.lit(""))
 
 
@@ -67,7 +67,7 @@ def text_statistics(text: Column) -> Column:
     """
     lines = F.filter(F.split(text, "\n", -1), lambda line: line.rlike(r"[^ \t-\r]"))
     return let(
-        _words(text),
+        split_words(text),
         lambda words: F.struct(
             F.size(words).cast("long").alias("n_words"),
             F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
