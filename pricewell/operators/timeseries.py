@@ -150,3 +150,47 @@ def rows_at_latest(df: DataFrame, date_col: str, newest: Column | None = None) -
 def latest_row(df: DataFrame, date_col: str) -> DataFrame:
     """The single row with the largest ``date_col`` (a top-1, not a full sort)."""
     return df.orderBy(F.col(date_col).desc_nulls_last()).limit(1)
+
+
+def rolling_median(
+    df: DataFrame, keys: Sequence[str], date_col: str, value: str, out: str = "expected", reach: int = 2
+) -> DataFrame:
+    """Median of each reading and up to ``reach`` readings on either side of it in its series.
+
+    Readings are counted, not dates, so gaps make no difference; NULL readings
+    must be gone already. An even number gives the mean of the middle two.
+    """
+    w = _series_window(keys, date_col)
+    around = F.array_sort(F.filter(F.array(*[F.lag(value, k).over(w) for k in range(-reach, reach + 1)]), F.isnotnull))
+    n = F.size("_around")
+    lower = F.get("_around", F.floor((n - 1) / 2).cast("int"))
+    upper = F.get("_around", F.floor(n / 2).cast("int"))
+    return df.withColumn("_around", around).withColumn(out, (lower + upper) / F.lit(2.0)).drop("_around")
+
+
+def value_in_force(
+    df: DataFrame, changes: DataFrame, keys: Sequence[str], date_col: str, value: str, within: Sequence[str] = ()
+) -> DataFrame:
+    """``df`` with the ``value`` of ``changes`` that applies on each row's date: the newest one not after it.
+
+    Both sides have ``keys`` and ``date_col``; NULL is a key of its own. The
+    changes are laid between the rows of their series and carried forward, so
+    no row meets more than one change. ``within`` names the keys to deal the
+    rows out by, if later windows need them so.
+    """
+    wanted = [*df.columns, value]
+    rows = df.withColumn("_is_row", F.lit(True)).unionByName(
+        changes.select(*keys, date_col, value).withColumn("_is_row", F.lit(False)), allowMissingColumns=True
+    )
+    if within:
+        rows = rows.repartition(*within)
+    w = Window.partitionBy(*keys).orderBy(date_col).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    carried = rows.withColumn(value, F.last(value, ignorenulls=True).over(w))
+    return carried.where("_is_row").select(*wanted)
+
+
+def first_in_month(df: DataFrame, keys: Sequence[str], date_col: str, value: str, out_date: str = "month_date") -> DataFrame:
+    """One reading per series and calendar month, the one at its earliest date, dated the first of the month."""
+    earliest = F.min(F.struct(date_col, value))
+    monthly = df.groupBy(*keys, F.trunc(date_col, "month").alias("_month")).agg(earliest.alias("_earliest"))
+    return monthly.select(*keys, F.col("_month").alias(out_date), F.col(f"_earliest.{value}").alias(value))

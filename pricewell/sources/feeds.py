@@ -13,8 +13,10 @@ CPI_NATIONAL = "cpi_national_feed"
 CPI_STATE = "cpi_state_feed"
 FUEL_PRICE = "fuel_price_feed"
 DELIVERIES = "feed_deliveries"
+NATIONAL_WEIGHTS = "national_weights_feed"
+STATE_WEIGHTS = "state_weights_feed"
 
-FEED_TABLES = (CPI_NATIONAL, CPI_STATE, FUEL_PRICE, DELIVERIES)
+FEED_TABLES = (CPI_NATIONAL, CPI_STATE, FUEL_PRICE, DELIVERIES, NATIONAL_WEIGHTS, STATE_WEIGHTS)
 
 
 def table_path(root: str, name: str) -> str:
@@ -43,3 +45,13 @@ def fuel_price(spark: SparkSession, root: str) -> DataFrame:
 def deliveries(spark: SparkSession, root: str) -> DataFrame:
     """API fetch log: delivery_id, dataset_id, fetched_at, status_code, payload."""
     return read_table(spark, root, DELIVERIES)
+
+
+def national_weights(spark: SparkSession, root: str) -> DataFrame:
+    """National basket weights: date, division, weight."""
+    return read_table(spark, root, NATIONAL_WEIGHTS)
+
+
+def state_weights(spark: SparkSession, root: str) -> DataFrame:
+    """Basket weights by area: date, state, division, weight."""
+    return read_table(spark, root, STATE_WEIGHTS)
