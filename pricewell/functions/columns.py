@@ -37,13 +37,18 @@ def pct_change(value: Column, base: Column) -> Column:
     return F.lit(100.0) * (F.try_divide(value, base) - F.lit(1.0))
 
 
+def date_or_null(col: Column) -> Column:
+    """Parse date text of the form yyyy-MM-dd; NULL for anything else."""
+    return F.when(col.rlike(r"^\d{4}-\d{2}-\d{2}\z"), col.try_cast("date"))
+
+
 def strict_date(col: Column) -> Column:
     """Parse date text of the form yyyy-MM-dd; NULL stays NULL and anything else fails the job.
 
     The failure does not depend on the session's ANSI setting, so a malformed
     date can never slip through as a missing one.
     """
-    parsed = F.when(col.rlike(r"^\d{4}-\d{2}-\d{2}\z"), col.try_cast("date"))
+    parsed = date_or_null(col)
     invalid = F.raise_error(F.concat(F.lit("invalid date: "), col)).cast("date")
     return F.when(col.isNull(), F.lit(None).cast("date")).when(parsed.isNull(), invalid).otherwise(parsed)
 

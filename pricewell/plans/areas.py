@@ -123,6 +123,16 @@ def state_national_correlation_df(yoy_state: DataFrame, yoy_national: DataFrame)
     return paired.groupBy("state_name").agg(pearson_r(x, y).alias("r"), pair_count(x, y).cast("long").alias("n"))
 
 
+def state_division_national_correlation_df(yoy_divisions: DataFrame, yoy_national: DataFrame) -> DataFrame:
+    # One row per month and division on the national side: a bounded broadcast.
+    national = yoy_national.select("month_date", "division_code", F.col("yoy_pct").alias("national_yoy_pct"))
+    paired = yoy_divisions.join(F.broadcast(national), ["month_date", "division_code"], "left")
+    x, y = F.col("yoy_pct"), F.col("national_yoy_pct")
+    return paired.groupBy("state_name", "division_code").agg(
+        pearson_r(x, y).alias("r"), pair_count(x, y).cast("long").alias("n")
+    )
+
+
 def state_vs_national_gap_df(yoy_state: DataFrame, yoy_national: DataFrame) -> DataFrame:
     rows = yoy_state.where(F.col("yoy_pct").isNotNull())
     paired = rows.join(F.broadcast(national_headline(yoy_national)), "month_date", "inner")
@@ -210,6 +220,13 @@ def state_national_correlation(spark: SparkSession, root: str) -> DataFrame:
     return state_national_correlation_df(marts.cpi_yoy_state(spark, root), marts.cpi_yoy_national(spark, root))
 
 
+def state_division_national_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Per area and division: correlation of its growth with national growth of the division."""
+    return state_division_national_correlation_df(
+        marts.cpi_yoy_state_divisions(spark, root), marts.cpi_yoy_national(spark, root)
+    )
+
+
 def state_vs_national_gap(spark: SparkSession, root: str) -> DataFrame:
     """Per area and month: area growth minus national headline growth."""
     return state_vs_national_gap_df(marts.cpi_yoy_state(spark, root), marts.cpi_yoy_national(spark, root))
@@ -292,6 +309,18 @@ SELECT state_name,
 FROM p GROUP BY state_name
 """
 
+STATE_DIVISION_NATIONAL_CORRELATION_SQL = f"""
+WITH p AS (SELECT s.state_name, s.division_code, CASE WHEN h.yoy_pct IS NOT NULL THEN s.yoy_pct END AS x,
+                  CASE WHEN s.yoy_pct IS NOT NULL THEN h.yoy_pct END AS y
+           FROM ({marts.CPI_YOY_STATE_DIVISIONS_SQL}) s
+           LEFT JOIN ({marts.CPI_YOY_NATIONAL_SQL}) h USING (month_date, division_code))
+SELECT state_name, division_code,
+       CASE WHEN count(x) >= 2 AND min(x) <> max(x) AND min(y) <> max(y)
+            THEN round(covar_samp(x, y) / (stddev_samp(x) * stddev_samp(y)) * 1000000) / 1000000 END AS r,
+       count(x) AS n
+FROM p GROUP BY ALL
+"""
+
 STATE_VS_NATIONAL_GAP_SQL = f"""
 SELECT s.month_date, s.state_name, s.yoy_pct AS state_yoy_pct, h.national_yoy_pct,
        round((s.yoy_pct - h.national_yoy_pct) * 100) / 100 AS gap_pct

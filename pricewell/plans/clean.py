@@ -33,10 +33,11 @@ def _in_index_range(col: str = "index"):
     return F.col(col).between(F.lit(INDEX_LOW), F.lit(INDEX_HIGH))
 
 
-def typed_fuel_price(raw: DataFrame) -> DataFrame:
-    """Filtered and typed fuel level rows before deduplication."""
+def typed_fuel_price(raw: DataFrame, *others: str) -> DataFrame:
+    """Filtered and typed fuel level rows before deduplication, after the columns ``others``."""
     kept = keep_record_type(require_present(raw, ["date"]), "series_type", "level")
     return kept.select(
+        *others,
         strict_date(F.col("date")).alias("price_date"),
         F.col("ron95").cast("double").alias("ron95_rm"),
         F.col("ron97").cast("double").alias("ron97_rm"),
@@ -48,10 +49,11 @@ def clean_fuel_price_df(raw: DataFrame) -> DataFrame:
     return keep_first_per_key(typed_fuel_price(raw), ["price_date"], list(FUEL_COLUMNS))
 
 
-def typed_cpi_national(raw: DataFrame) -> DataFrame:
-    """Filtered and typed national rows before deduplication."""
+def typed_cpi_national(raw: DataFrame, *others: str) -> DataFrame:
+    """Filtered and typed national rows before deduplication, after the columns ``others``."""
     kept = require_present(raw, ["date", "index"]).where(_in_index_range())
     return kept.select(
+        *others,
         strict_date(F.col("date")).alias("month_date"),
         F.col("division").cast("string").alias("division_code"),
         F.col("index").cast("double").alias("cpi_index"),
@@ -62,10 +64,11 @@ def clean_cpi_national_df(raw: DataFrame) -> DataFrame:
     return keep_min_per_key(typed_cpi_national(raw), ["month_date", "division_code"], "cpi_index")
 
 
-def typed_cpi_state(raw: DataFrame) -> DataFrame:
-    """Filtered and typed area rows before deduplication (names trimmed)."""
+def typed_cpi_state(raw: DataFrame, *others: str) -> DataFrame:
+    """Filtered and typed area rows before deduplication (names trimmed), after the columns ``others``."""
     kept = require_present(raw, ["date", "state", "index"]).where(_in_index_range())
     return kept.select(
+        *others,
         strict_date(F.col("date")).alias("month_date"),
         strip_space_separators(F.col("state").cast("string")).alias("state_name"),
         F.col("division").cast("string").alias("division_code"),

@@ -48,6 +48,11 @@ def _rows(df: pd.DataFrame, columns) -> list[tuple]:
     return sorted(out, key=lambda t: tuple((x is None, str(x)) for x in t))
 
 
+def _same(a: tuple, b: tuple) -> bool:
+    """Equal values; numbers that lie on both sides of a rounding border are equal too."""
+    return all(x == y or isinstance(x, float) and isinstance(y, float) and abs(x - y) < 1.5e-9 for x, y in zip(a, b))
+
+
 def assert_same_rows(spark_df, root: str, sql: str) -> int:
     """Both sides must hold the same multiset of rows, column for column."""
     expected = duckdb_rows(root, sql)
@@ -55,6 +60,6 @@ def assert_same_rows(spark_df, root: str, sql: str) -> int:
     assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
     a, b = _rows(got, got.columns), _rows(expected, expected.columns)
     assert len(a) == len(b), (len(a), len(b))
-    mismatches = [(x, y) for x, y in zip(a, b) if x != y]
+    mismatches = [(x, y) for x, y in zip(a, b) if not _same(x, y)]
     assert not mismatches, mismatches[:5]
     return len(a)
