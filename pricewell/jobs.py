@@ -6,7 +6,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricewell.plans import areas, audit, clean, extracts, fuel, marts, quality, report, snapshot_build, snapshots, star, warehouse
+from pricewell.plans import (
+    areas, audit, breaks, clean, conformed, contributions, extracts, forecast, fuel, marts, outliers, pass_through,
+    quality, report, revisions, seasonal, snapshot_build, snapshots, star, warehouse,
+)
 from pricewell.streaming import landing, state_clean
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -70,11 +73,20 @@ JOBS: dict[str, Job] = {
     "state_growth_dispersion": areas.state_growth_dispersion,
     "state_yoy_quantiles_approx": areas.state_yoy_quantiles_approx,
     "state_national_correlation": areas.state_national_correlation,
+    "state_division_national_correlation": areas.state_division_national_correlation,
     "state_vs_national_gap": areas.state_vs_national_gap,
     "division_fuel_correlation": areas.division_fuel_correlation,
     "division_top_states": areas.division_top_states,
     "latest_month_coverage": areas.latest_month_coverage,
     "series_gap_report": areas.series_gap_report,
+    # single series
+    "outlier_review": outliers.outlier_review,
+    "inflation_contributions": contributions.inflation_contributions,
+    "state_cpi_forecast": forecast.state_cpi_forecast,
+    "cpi_seasonal_adjustment": seasonal.cpi_seasonal_adjustment,
+    "cpi_trend_breaks": breaks.cpi_trend_breaks,
+    "conformed_state_cpi": conformed.conformed_state_cpi,
+    "fuel_pass_through": pass_through.fuel_pass_through,
     # data quality
     "dq_min_rows": quality.dq_min_rows,
     "dq_exact_cardinality": quality.dq_exact_cardinality,
@@ -97,6 +109,8 @@ JOBS: dict[str, Job] = {
     "snapshot_landing": snapshots.snapshot_landing,
     "snapshot_fallback": snapshots.snapshot_fallback,
     "raw_json_scan": snapshots.raw_json_scan,
+    "snapshot_revisions": revisions.snapshot_revisions,
+    "figures_as_known": revisions.figures_as_known,
     "streaming_snapshot_landing": landing.streaming_snapshot_landing,
     # warehouse
     "warehouse_build": warehouse.warehouse_build,

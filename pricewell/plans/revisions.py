@@ -22,7 +22,7 @@ from pricewell.sources.storage import freeze, output_dir, source_tag, write_tabl
 
 KEYS = ["dataset_id", "state_name", "division_code", "date_key"]
 VALUES = ["cpi_index", *clean.FUEL_COLUMNS]
-#: The clean columns of each dataset: date, further keys and values.
+#: Names of the fuels whose prices are figures of their own.
 _FUELS = {"ron95_rm": "ron95", "ron97_rm": "ron97", "diesel_rm": "diesel"}
 
 
@@ -117,7 +117,7 @@ def snapshot_revisions(spark: SparkSession, root: str) -> DataFrame:
     return snapshot_revisions_df(snapshots, compared)
 
 
-def _single_figures(figures: DataFrame) -> DataFrame:
+def single_figures(figures: DataFrame) -> DataFrame:
     """One row per value: the three prices of a date are figures of their own."""
 
     def figure(series: Column, value: str) -> Column:
@@ -147,5 +147,5 @@ def figures_as_known(spark: SparkSession, root: str) -> DataFrame:
     log = feeds.deliveries(spark, root)
     snapshots = numbered_snapshots(verdicts_df(log), one_per_fetch_time=True)
     keys = ["dataset_id", "state_name", "series", "date_key"]
-    compared = compare_versions(_single_figures(snapshot_figures(log, snapshots)), keys, ["value"])
+    compared = compare_versions(single_figures(snapshot_figures(log, snapshots)), keys, ["value"])
     return validity_periods(compared, snapshots, keys)

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import pytest
 
-from pricewell.plans import areas, audit, clean, extracts, fuel, marts, quality, report, snapshots, star, warehouse
+from pricewell.plans import (
+    areas, audit, clean, conformed, contributions, extracts, fuel, marts, outliers, quality, report, seasonal, snapshots, star, warehouse,
+)
 from tests.oracle import assert_same_rows
 
 
 def _pairs():
-    modules = [clean, star, marts, report, fuel, areas, audit, snapshots, extracts]
+    modules = [clean, star, marts, report, fuel, areas, audit, snapshots, extracts, outliers, contributions, seasonal, conformed]
     out = {}
     for module in modules:
         for attr in dir(module):
