@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +26,27 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def apart(docs: DataFrame, added: Sequence[str], work: Callable[[DataFrame, dict[str, str]], DataFrame]) -> DataFrame:
+    """``work`` done on ``docs`` under names of its own for their columns, so that none can clash.
+
+    ``work`` gets the renamed rows and the new name of each column, and adds the
+    columns ``added``. These replace columns of the same names; all others pass through.
+    """
+    own = {name: f"given_{i}" for i, name in enumerate(docs.columns)}
+    done = work(docs.toDF(*own.values()), own)
+    return done.select(*[F.col(o).alias(name) for name, o in own.items() if name not in added], *added)
+
+
+def without_lines(text: Column, places: Column) -> Column:
+    """``text`` without its lines at ``places``, an array that counts from 0; unchanged where that is null."""
+
+    def kept(lines: Column) -> Column:
+        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - F.lit(1)), places)
+        return F.array_join(F.transform(left, lambda at: lines[at]), "\n")
+
+    return F.when(places.isNull(), text).otherwise(let(F.split(text, "\n", -1), kept))
+
+
 def text_or_empty(column: str) -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewell.llm.columns import ascii_lower, id_or_least, let, read_table, strip_space, text_or_empty
+from pricewell.llm.columns import apart, ascii_lower, id_or_least, read_table, strip_space, text_or_empty, without_lines
 
 
 def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = 10) -> DataFrame:
@@ -22,6 +22,10 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     the same id count as one document; a null id counts as the smallest.
     Adds ``n_lines`` (before) and ``n_dropped``; other columns pass through.
     """
+    return apart(docs, ("n_lines", "n_dropped"), lambda own, name: _dedup(own, name[id_col], name[text_col], min_chars))
+
+
+def _dedup(docs: DataFrame, id_col: str, text_col: str, min_chars: int) -> DataFrame:
     lines = F.split(text_or_empty(text_col), "\n", -1)
     source = docs.select(
         id_or_least(id_col).alias("_doc"), F.xxhash64(text_col).alias("_text"), F.posexplode(lines).alias("_at", "_line")
@@ -48,21 +52,11 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     )
     text = text_or_empty(text_col)
     count = (F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit("")))).cast("long") + F.lit(1)
-    kept = let(
-        F.split(text, "\n", -1),
-        lambda all_lines: F.array_join(
-            F.transform(
-                F.array_except(F.sequence(F.lit(0), F.size(all_lines) - F.lit(1)), F.col("_drops")),
-                lambda at: all_lines[at],
-            ),
-            "\n",
-        ),
-    )
     return joined.withColumns(
         {
             "n_lines": count,
             "n_dropped": F.coalesce(F.size("_drops"), F.lit(0)).cast("long"),
-            text_col: F.when(F.col("_drops").isNull(), text).otherwise(kept),
+            text_col: without_lines(text, F.col("_drops")),
         }
     ).drop("_d", "_t", "_drops")
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricewell.llm.chunks import CHUNK, by_bucket, distinct, dump, in_chunks, is_member, load, repeated
-from pricewell.llm.columns import read_table, text_or_empty
+from pricewell.llm.columns import apart, read_table, text_or_empty
 from pricewell.llm.words import inside_texts, rolling, text_buffers, word_hashes, word_spans
 
 WINDOW_WORDS = 20
@@ -67,8 +67,12 @@ def dedup_passages(
     counts as the smallest; repeated rows do not count as earlier than each
     other. Other columns pass through.
     """
+    return apart(docs, ("n_words", "n_removed"), lambda own, name: _dedup(own, name[id_col], name[text_col], window))
+
+
+def _dedup(docs: DataFrame, id_col: str, text_col: str, window: int) -> DataFrame:
     block = window // 2
-    docs = docs.drop("n_words", "n_removed").withColumn(text_col, text_or_empty(text_col))
+    docs = docs.withColumn(text_col, text_or_empty(text_col))
     chunked, buckets = in_chunks(docs, id_col, text_col)
     out_schema = T.StructType(
         [f for f in chunked.schema.fields if f.name != CHUNK]

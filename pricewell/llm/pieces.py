@@ -22,11 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricewell.llm.columns import read_table
-from pricewell.llm.words import hash_spans, slices, small_batches, text_buffers, word_spans
+from pricewell.llm.transitions import Transitions
+from pricewell.llm.words import small_batches
 
 SPACE = "▁"
-#: Different words remembered by one worker; beyond it, the memory starts anew.
-MAX_WORDS = 500_000
+#: Steps of the search remembered by one worker; beyond it, the memory starts anew.
+MAX_STEPS = 2_000_000
 
 
 class PieceCoder:
@@ -45,8 +46,21 @@ class PieceCoder:
         self._spelled = [b"" if special[i] else name.replace(SPACE, " ").encode() for i, name in enumerate(names)]
         for value, i in self._bytes.items():
             self._spelled[i] = bytes([value])
+        self._growing = {name[:n] for name in self.ids for n in range(len(name))}
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start the search's memory anew; not in the middle of a text."""
         self._fits: dict[tuple[str, str], bool] = {}
-        self._words: dict[int, np.ndarray] = {}
+        # What the search knows of a prefix: the unfinished pieces at its end, longest first, as their
+        # text and the piece before them. Each step from one of these states is worked out once.
+        self._states = [(("", ""),)]
+        self._numbers = {self._states[0]: 0}
+        self._steps: dict[int, tuple[int, str]] = {}
+        # The same steps for encoding side by side, which knows pieces by number: their lengths and ids.
+        self._table = Transitions()
+        self._piece_numbers: dict[str, int] = {}
+        self._lengths, self._firsts, self._pool = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int32)
 
     def _merge(self, text: str) -> list[str]:
         """The pieces of a short text: the best-scored neighbours are joined until none are left."""
@@ -63,8 +77,6 @@ class PieceCoder:
     def _follows(self, left: str, right: str) -> bool:
         key = (left, right)
         if key not in self._fits:
-            if len(self._fits) > MAX_WORDS:
-                self._fits.clear()
             self._fits[key] = self._merge(left + right) == [left, right]
         return self._fits[key]
 
@@ -72,28 +84,35 @@ class PieceCoder:
         found = self.ids.get(piece)
         return [found] if found is not None else [self._bytes[b] for b in piece.encode()]
 
+    def _step(self, state: int, character: str) -> tuple[int, str]:
+        """The state after one more character, and the piece that ends there.
+
+        A character outside the vocabulary is a piece of its own, spelled in bytes.
+        """
+        known = self._states[state]
+        fitting = (t + character for t, left in known if t + character in self.ids and (not left or self._follows(left, t + character)))
+        piece = next(fitting, character)
+        after = (*[(t + character, left) for t, left in known if t + character in self._growing], ("", piece))
+        number = self._numbers.setdefault(after, len(self._states))
+        if number == len(self._states):
+            self._states.append(after)
+        self._steps[state << 21 | ord(character)] = number, piece
+        return number, piece
+
     def stream(self, characters: Iterable[str]) -> Iterator[int]:
         """Ids of a text given character by character, spaces as ``SPACE``.
 
         ``ends[i]`` is the piece that ends after character i of the window.
-        Characters outside the vocabulary are pieces of their own, spelled in bytes.
         """
-        window, ends = "", [""]
+        state, ends, steps, full = 0, [""], self._steps, 4 * self.longest
         for character in characters:
-            window += character
-            size = len(window)
-            for start in range(max(0, size - self.longest), size):
-                piece, left = window[start:], ends[start]
-                if piece in self.ids and (start == 0 and not left or self._follows(left, piece)):
-                    ends.append(piece)
-                    break
-            else:
-                ends.append(character)
-            if size >= 4 * self.longest:
+            state, piece = steps.get(state << 21 | ord(character)) or self._step(state, character)
+            ends.append(piece)
+            if len(ends) > full:
                 done, ids = self._converged(ends)
                 yield from ids
-                window, ends = window[done:], ends[done:]
-        yield from self._path(ends, len(window), 0)
+                ends = ends[done:]
+        yield from self._path(ends, len(ends) - 1, 0)
 
     def _path(self, ends: list[str], at: int, stop: int) -> list[int]:
         """Ids of the pieces between two boundaries of one path."""
@@ -113,47 +132,70 @@ class PieceCoder:
         done = live.pop()
         return done, self._path(ends, done, 0)
 
+    def _learn(self, keys: np.ndarray) -> None:
+        """Work out the steps ``keys`` (state and character) and add them to the table."""
+        steps = [self._steps.get(key) or self._step(key >> 21, chr(key & 0x1FFFFF)) for key in keys.tolist()]
+        numbers = []
+        for _, piece in steps:
+            number = self._piece_numbers.setdefault(piece, len(self._lengths))
+            if number == len(self._lengths):
+                ids = self._emit(piece)
+                self._lengths = np.append(self._lengths, len(piece))
+                self._firsts = np.append(self._firsts, len(self._pool))
+                self._pool = np.append(self._pool, np.array(ids, np.int32))
+            numbers.append(number)
+        self._table.add(keys, np.array([state for state, _ in steps], np.int32), np.array(numbers, np.int32))
+
+    def _last_pieces(self, characters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The number of the piece that ends at each character; the search begins anew at all ``starts``."""
+        pieces = np.empty(len(characters), np.int32)
+        at, states = starts, np.zeros(len(starts), np.int64)
+        while len(at):
+            keys = states << 21 | characters[at]
+            place, there = self._table.find(keys)
+            if not there.all():
+                self._learn(np.unique(keys[~there]))
+                place, _ = self._table.find(keys)
+            pieces[at] = self._table.values[place]
+            at = at + 1
+            left = at < ends
+            at, ends, states = at[left], ends[left], self._table.states[place[left]].astype(np.int64)
+        return pieces
+
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, in order, and the n + 1 positions between texts; a null text is empty.
 
-        No piece goes on after a word's last character, so each different word,
-        with the white space before it, is encoded once.
+        No piece goes on after a word's last character. All paths meet there,
+        so the words, each with the white space before it, are searched side by side.
         """
-        data, offsets = text_buffers(column)
-        found, counts = [np.empty(0, np.int32)], []
-        for a, b in slices(offsets):
-            if len(self._words) > MAX_WORDS:
-                self._words.clear()
-            # One space goes before each text that is not empty.
-            filled = np.flatnonzero(np.diff(offsets[a : b + 1]))
-            part = np.insert(data[offsets[a] : offsets[b]], offsets[a + filled] - offsets[a], 32)
-            sizes = np.diff(offsets[a : b + 1])
-            bounds = np.append(0, np.cumsum(sizes + (sizes > 0)))
-            _, ends, first = word_spans(part, bounds)
-            # Each text's last span holds the white space at its end, if any.
-            ends = np.insert(ends, first[1:], bounds[1:])
-            first = first + np.arange(len(first))
-            starts = np.append(0, ends[:-1])
-            filled = starts < ends
-            hashes = np.zeros(len(starts), np.uint64)
-            hashes[filled] = hash_spans(part, starts[filled], ends[filled])
-            order = np.argsort(hashes)
-            new = np.append(True, np.diff(hashes[order]) != 0)
-            raw, table = part.tobytes(), []
-            for i in order[new].tolist():
-                key = int(hashes[i])
-                if key not in self._words:
-                    text = raw[starts[i] : ends[i]].decode().replace(" ", SPACE)
-                    self._words[key] = np.fromiter(self.stream(text), np.int32)
-                table.append(self._words[key])
-            which = np.empty(len(order), np.int64)
-            which[order] = np.cumsum(new) - 1
-            length = np.fromiter(map(len, table), np.int64, len(table))
-            pool, at = np.concatenate(table), np.cumsum(length) - length
-            total = np.append(0, np.cumsum(length[which]))
-            found.append(pool[np.repeat(at[which] - total[:-1], length[which]) + np.arange(total[-1])])
-            counts.append(np.diff(total[first]))
-        return np.concatenate(found), np.append(0, np.cumsum(np.concatenate(counts or [np.empty(0, np.int64)])))
+        if self._table.size > MAX_STEPS:
+            self._forget()
+        # One space goes before each text that is not empty.
+        texts = [" " + text if text else "" for text in column.to_pylist()]
+        characters = np.frombuffer("".join(texts).replace(" ", SPACE).encode("utf-32-le"), np.uint32).astype(np.int64)
+        bounds = np.append(0, np.cumsum([len(text) for text in texts], dtype=np.int64))
+        if not len(characters):
+            return np.empty(0, np.int32), bounds
+        space = ((characters >= 9) & (characters <= 13)) | (characters == ord(SPACE))
+        last = ~space & np.append(space[1:], True)
+        last[bounds[1:][np.diff(bounds) > 0] - 1] = True
+        ends = np.flatnonzero(last) + 1
+        starts = np.append(0, ends[:-1])
+        pieces = self._last_pieces(characters, starts, ends)
+        # Back along each word's path, from its end.
+        used, at = np.zeros(len(characters), bool), ends - 1
+        while len(at):
+            used[at] = True
+            at = at - self._lengths[pieces[at]]
+            left = at >= starts
+            at, starts = at[left], starts[left]
+        places = np.flatnonzero(used)
+        chosen = pieces[places]
+        first = self._firsts[chosen]
+        size = np.append(self._firsts[1:], len(self._pool))[chosen] - first
+        total = np.append(0, np.cumsum(size))
+        ids = self._pool[np.repeat(first - total[:-1], size) + np.arange(total[-1])]
+        return ids, total[np.searchsorted(places, bounds)]
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of ``ids``; the space that encoding puts before it goes.

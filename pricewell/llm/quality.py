@@ -1,15 +1,18 @@
 """Quality rules for documents: repetition within a text and boilerplate across texts.
 
 A line that many different texts of one host hold is boilerplate. It does not
-count towards a document, and a document with too little else is rejected.
+count towards a document, and a document with too little else is rejected. The
+documents that are kept lose it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewell.llm.columns import ascii_lower, id_or_least, let, read_table, strip_space, text_or_empty
+from pricewell.llm.columns import apart, ascii_lower, id_or_least, let, read_table, strip_space, text_or_empty, without_lines
 
 #: A line is boilerplate if more than so many different texts of its host hold it.
 MAX_TEXTS_PER_LINE = 20
@@ -78,8 +81,8 @@ def text_statistics(text: Column) -> Column:
     )
 
 
-def boilerplate_chars(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> DataFrame:
-    """(_doc, _text, _boiler, _all): characters in boilerplate lines and in all lines, where there are any.
+def boilerplate_lines(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> DataFrame:
+    """(_doc, _text, _boiler, _places): characters in boilerplate lines and where these stand, if there are any.
 
     Of each line, the smallest document id of the host keeps it as its own, so
     one of a group of near copies always survives. Exact copies count as one.
@@ -88,11 +91,11 @@ def boilerplate_chars(docs: DataFrame, id_col: str, text_col: str, host_col: str
         F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("_host"),
         id_or_least(id_col).alias("_doc"),
         F.xxhash64(text_col).alias("_text"),
-        F.explode(F.array_distinct(F.split(text_or_empty(text_col), "\n"))).alias("_line"),
+        F.posexplode(F.split(text_or_empty(text_col), "\n", -1)).alias("_at", "_line"),
     ).withColumn("_line", strip_space(F.col("_line")))
     keyed = lines.where(F.col("_line") != "").select(
         F.xxhash64("_host", ascii_lower(F.col("_line"))).alias("_key"),
-        "_doc", "_text", F.length("_line").alias("_chars"),
+        "_doc", "_text", "_at", F.length("_line").alias("_chars"),
     )
     frequent = (
         keyed.groupBy("_key", "_text")
@@ -105,7 +108,8 @@ def boilerplate_chars(docs: DataFrame, id_col: str, text_col: str, host_col: str
     return (
         keyed.join(frequent, (F.bitwise_not("_key") == F.col("_frequent")) & (F.col("_doc") > F.col("_first")))
         .groupBy("_doc", "_text")
-        .agg(F.sum("_chars").alias("_boiler"))
+        .agg(F.collect_set(F.struct("_at", "_chars")).alias("_lines"))
+        .select("_doc", "_text", F.col("_lines._at").alias("_places"), F.aggregate("_lines._chars", F.lit(0), lambda a, b: a + b).alias("_boiler"))
     )
 
 
@@ -115,45 +119,66 @@ def _failed(stats: Column) -> Column:
     )
 
 
+_STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+
+
+def _judge(docs: DataFrame, id_col: str, text_col: str, host_col: str, carried: Sequence[str]) -> DataFrame:
+    """The columns ``carried``, the statistics, ``base_failed``, ``kept`` and ``_places`` of boilerplate lines.
+
+    Only they are moved about; texts are not, unless they are carried.
+    """
+    stats, chars = F.col("_stats"), F.col("_chars")
+    rated = docs.select(
+        *carried,
+        id_or_least(id_col).alias("_doc"),
+        F.xxhash64(text_col).alias("_text"),
+        F.length(text_or_empty(text_col)).alias("_chars"),
+        text_statistics(text_or_empty(text_col)).alias("_stats"),
+    ).join(boilerplate_lines(docs, id_col, text_col, host_col), ["_doc", "_text"], "left")
+    left = chars - F.coalesce("_boiler", F.lit(0))
+    return rated.select(
+        *carried,
+        *[stats[name].alias(name) for name in _STATISTICS],
+        _failed(stats).alias("base_failed"),
+        (~_failed(stats) & (left >= F.lit(MIN_SHARE_LEFT) * chars)).alias("kept"),
+        "_places",
+    )
+
+
 def rate_documents(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source"
 ) -> DataFrame:
-    """``docs`` with its statistics, ``base_failed`` and ``kept``.
+    """``docs`` with its statistics, ``base_failed`` and ``kept``, which replace columns of the same names.
 
     ``base_failed``: fewer than 50 words, or more than half of them within
     three-word windows that the text repeats. ``kept``: not failed, and at
     least ``MIN_SHARE_LEFT`` of the characters lie outside boilerplate lines.
     A null text has no words. A null host is a host of its own.
     """
-    depleted = boilerplate_chars(docs, id_col, text_col, host_col).select(
-        F.col("_doc").alias("_d"), F.col("_text").alias("_t"), "_boiler"
-    )
-    stats = F.col("_stats")
-    rated = docs.withColumn("_stats", text_statistics(text_or_empty(text_col))).join(
-        depleted, (id_or_least(id_col) == F.col("_d")) & (F.xxhash64(text_col) == F.col("_t")), "left"
+    return apart(
+        docs,
+        (*_STATISTICS, "base_failed", "kept"),
+        lambda own, name: _judge(own, name[id_col], name[text_col], name[host_col], own.columns),
     )
-    left = F.length(text_or_empty(text_col)) - F.coalesce(F.col("_boiler"), F.lit(0))
-    return rated.withColumns(
-        {name: stats[name] for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")}
-        | {
-            "base_failed": _failed(stats),
-            "kept": F.when(_failed(stats), F.lit(False)).otherwise(
-                left >= F.lit(MIN_SHARE_LEFT) * F.length(text_or_empty(text_col))
-            ),
-        }
-    ).drop("_stats", "_d", "_t", "_boiler")
 
 
 def rate_all_documents(spark: SparkSession, root: str) -> DataFrame:
     """Statistics and verdict of every document."""
-    rated = rate_documents(read_table(spark, root, "documents").select("doc_id", "text", "source"))
-    return rated.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
-    )
+    docs = read_table(spark, root, "documents").select("doc_id", "text", "source")
+    return _judge(docs, "doc_id", "text", "source", ["doc_id"]).drop("_places")
 
 
 def drop_poor_documents(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source"
 ) -> DataFrame:
-    """The rows of ``docs`` that ``rate_documents`` keeps, unchanged."""
-    return rate_documents(docs, id_col, text_col, host_col).where("kept").select(*docs.columns)
+    """The rows of ``docs`` that ``rate_documents`` keeps, without the boilerplate lines in their texts.
+
+    Each such line stays in the document of the smallest id that has it. All else is unchanged.
+    """
+
+    def work(own: DataFrame, name: dict[str, str]) -> DataFrame:
+        text = name[text_col]
+        kept = _judge(own, name[id_col], text, name[host_col], own.columns).where("kept")
+        return kept.withColumn(text, without_lines(F.col(text), F.col("_places")))
+
+    return apart(docs, (), work)

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from pricewell.llm.columns import read_table
 from pricewell.llm.tokens import byte_letters
+from pricewell.llm.transitions import Transitions
 from pricewell.llm.words import small_batches
 
 MAX_TOKENS = 2048
@@ -35,48 +36,6 @@ MAX_TRANSITIONS = 8_000_000
 _SPACE, _LETTER, _NUMBER, _OTHER = 1, 2, 3, 4
 #: Texts of other characters (combining ones, for instance) are normalised by the tokenizer's own rules.
 _NOT_PLAIN = re.compile("[^\x00-˿Ѐ-҂Ҋ-ԯ‐-‧ぁ-ゖァ-ヺ一-鿿]")
-_FREE = np.int64(-1)
-_SPREAD = np.uint64(0x9E3779B97F4A7C15)
-
-
-class _Transitions:
-    """A hash table in numpy: (state, symbol) to the next state and the change in tokens."""
-
-    def __init__(self, bits: int = 16):
-        self.size, self.bits = 0, bits
-        self.keys = np.full(1 << bits, _FREE)
-        self.states = np.zeros(1 << bits, np.int32)
-        self.changes = np.zeros(1 << bits, np.int8)
-
-    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The place of each key, or the free one where it would go, and whether it is there."""
-        mask = np.int64(len(self.keys) - 1)
-        place = ((keys.view(np.uint64) * _SPREAD) >> np.uint64(64 - self.bits)).view(np.int64)
-        held = self.keys[place]
-        there = held == keys
-        open_ = np.flatnonzero(~there & (held != _FREE))
-        while len(open_):
-            place[open_] = (place[open_] + 1) & mask
-            held = self.keys[place[open_]]
-            there[open_] = held == keys[open_]
-            open_ = open_[(held != keys[open_]) & (held != _FREE)]
-        return place, there
-
-    def add(self, keys: np.ndarray, states: np.ndarray, changes: np.ndarray) -> None:
-        """Store keys that are not there yet."""
-        if 2 * (self.size + len(keys)) > len(self.keys):
-            used = self.keys != _FREE
-            old = self.keys[used], self.states[used], self.changes[used]
-            self.__init__(max(self.bits + 1, int(4 * (self.size + len(keys))).bit_length()))
-            self.add(*old)
-        self.size += len(keys)
-        while len(keys):
-            place, _ = self.find(keys)
-            _, first = np.unique(place, return_index=True)
-            self.keys[place[first]], self.states[place[first]], self.changes[place[first]] = keys[first], states[first], changes[first]
-            rest = np.ones(len(keys), bool)
-            rest[first] = False
-            keys, states, changes = keys[rest], states[rest], changes[rest]
 
 
 class TokenCounter:
@@ -104,7 +63,7 @@ class TokenCounter:
         # their start, the piece before them, and how many tokens fewer there were at their start.
         self._states = [(("", "", 0),)]
         self._numbers = {self._states[0]: 0}
-        self._table = _Transitions()
+        self._table = Transitions()
         self._fits: dict[tuple[str, str], bool] = {}
 
     def _merge(self, parts: list[str]) -> list[str]:
@@ -154,7 +113,7 @@ class TokenCounter:
                 self._states.append(state)
             states.append(number)
             changes.append(total)
-        self._table.add(keys, np.array(states, np.int32), np.array(changes, np.int8))
+        self._table.add(keys, np.array(states, np.int32), np.array(changes, np.int32))
 
     def _step(self, states: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         keys = states.astype(np.int64) << 22 | symbols
@@ -162,7 +121,7 @@ class TokenCounter:
         if not there.all():
             self._compile(np.unique(keys[~there]))
             place, _ = self._table.find(keys)
-        return self._table.states[place], self._table.changes[place]
+        return self._table.states[place], self._table.values[place]
 
     def _kind(self, characters: np.ndarray) -> np.ndarray:
         """The kind of each character, as the tokenizer's own splitting rule shows it."""

@@ -40,6 +40,8 @@ class WordEncoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._model = self._tokenizer.model
+        specials = [t.content.lower().encode() for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._special = re.compile(b"|".join(map(re.escape, specials)) or rb"(?!)")
         self._letters = byte_letters()
         self._forget()
 
@@ -103,6 +105,10 @@ class WordEncoder:
             part = _LOWER[data[low:high]]
             starts, ends, first = word_spans(part, offsets[a : b + 1] - low)
             hashes = hash_spans(part, starts, ends)
+            # Case matters in special tokens, so words with one are told apart by their own bytes.
+            for found in self._special.finditer(part):
+                word = np.searchsorted(starts, found.start(), side="right") - 1
+                hashes[word] = hash_spans(data[low:high], starts[word : word + 1], ends[word : word + 1])[0]
             self._learn(data[low:high], starts, ends, hashes)
             place = np.searchsorted(self._keys, hashes)
             count = self._count[place].astype(np.int64)

@@ -74,6 +74,42 @@ def test_boilerplate_is_found_on_large_hosts(spark):
     assert {r["doc_id"] for r in kept.select("doc_id").collect()} == {0, *range(100, 20_100)}
 
 
+def test_boilerplate_lines_leave_kept_texts_but_the_first(spark):
+    """Made-up pages of enough own text, each with the same two lines around it; some of another host."""
+    own = [" ".join(f"w{i}x{k}" for k in range(80)) for i in range(30)]
+    table = [(i, f"Home | About\n{text}\n\n HOME | about \nsmall", "h" if i < 25 else "k") for i, text in enumerate(own)]
+    expected = {i: text if i == 0 or i >= 25 else f"{own[i]}\n" for i, text, _ in table}
+    found = quality.drop_poor_documents(spark.createDataFrame(table, "doc_id long, text string, source string").repartition(3))
+    assert {r["doc_id"]: r["text"] for r in found.collect()} == expected
+
+
+def test_columns_of_any_name_pass_through(spark):
+    """Columns named as the operators name their own come back as they were."""
+    names = ["_d", "_t", "_doc", "_text", "_boiler", "_stats", "_drops", "_places", "_chars", "_key", "_chunk", "_row_id", "_row_hash",
+             "_first", "_first_hash", "kept", "base_failed", "given_0", "given_1", "key", "chunk", "bucket", "group", "hash", "id"]
+    rows = [(i, f"{'a b c ' * (i % 2)}" + " ".join(f"w{i}x{k}" for k in range(60)), "h", *names) for i in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, " + ", ".join(f"{n} string" for n in names))
+    for operator in (quality.drop_poor_documents, line_dedup.dedup_lines, near_dups.drop_near_duplicates, passages.dedup_passages):
+        found = operator(docs)
+        assert sorted(tuple(r[c] for c in docs.columns) for r in found.collect()) == rows
+
+
+def test_special_tokens_count_in_their_own_case_only():
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    from pricewell.llm.tokens import WordEncoder
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["a <|endoftext|> b", "a <|ENDOFTEXT|> b", "X<|StartOfText|>y", "x<|startoftext|>Y <|endoftext|>"]
+    for order in (texts, texts[::-1]):
+        encoder = WordEncoder(path)
+        ids, bounds = encoder.encode(pa.array(order))
+        assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [
+            Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids for text in order
+        ]
+
+
 def test_repeated_passages_are_cut(docs, rows, no_docs):
     first, texts = {}, []
     for row in rows:
