@@ -4,7 +4,7 @@ Each stage takes (spark, docs, root) and returns the documents it keeps; the
 last one returns where each token piece goes. ``run`` stores every stage's
 result before the next one starts, so a lost executor costs one stage at most.
 
-* quality_rules: repetitive and boilerplate documents go
+* quality_rules: repetitive and boilerplate documents go, and boilerplate lines of the others
 * line_dedup: lines that an earlier document has go
 * near_duplicates: one document of each group of similar ones stays
 * passage_dedup: passages of twenty words that also start earlier go
@@ -33,7 +33,7 @@ def _documents(changed: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    return drop_poor_documents(docs)
+    return _documents(drop_poor_documents(docs), docs)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
