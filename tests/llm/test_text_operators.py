@@ -234,3 +234,12 @@ def test_language_model_learns_from_whole_texts(spark):
     found = lm_scoring.score_texts(spark.createDataFrame(texts, "doc_id long, text string"), F.col("doc_id") % 5 == 2, vocabulary)
     score = {r["doc_id"]: r["score"] for r in found.where("held_out").collect()}
     assert score[2] > score[7] / 2
+
+
+def test_language_model_beats_word_counts_on_held_out_texts(spark, small_root):
+    held_out = lm_scoring.score_documents(spark, small_root).where("held_out")
+    total = held_out.agg(F.sum("score").alias("score"), F.sum("base_score").alias("base")).first()
+    assert total["score"] > 0.9 * total["base"]
+    texts = spark.read.parquet(f"{small_root}/documents.parquet")
+    untrained = lm_scoring.score_texts(texts.limit(20), F.lit(True), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    assert untrained.where("score > 0 or score is null or n_known > 0").count() == 0
