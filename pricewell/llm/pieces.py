@@ -11,6 +11,7 @@ the vocabulary comes from.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -18,7 +19,6 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricewell.llm.columns import read_table
@@ -27,7 +27,7 @@ from pricewell.llm.words import small_batches
 
 SPACE = "▁"
 #: Steps of the search remembered by one worker; beyond it, the memory starts anew.
-MAX_STEPS = 2_000_000
+MAX_STEPS = 800_000
 
 
 class PieceCoder:
@@ -46,7 +46,8 @@ class PieceCoder:
         self._spelled = [b"" if special[i] else name.replace(SPACE, " ").encode() for i, name in enumerate(names)]
         for value, i in self._bytes.items():
             self._spelled[i] = bytes([value])
-        self._growing = {name[:n] for name in self.ids for n in range(len(name))}
+        # Texts that states consist of, each kept once.
+        self._growing = {text: text for text in {name[:n] for name in self.ids for n in range(len(name))}}
         self._forget()
 
     def _forget(self) -> None:
@@ -92,11 +93,11 @@ class PieceCoder:
         known = self._states[state]
         fitting = (t + character for t, left in known if t + character in self.ids and (not left or self._follows(left, t + character)))
         piece = next(fitting, character)
-        after = (*[(t + character, left) for t, left in known if t + character in self._growing], ("", piece))
+        piece = self._growing.get(piece, piece)
+        after = (*[(self._growing[t + character], left) for t, left in known if t + character in self._growing], ("", piece))
         number = self._numbers.setdefault(after, len(self._states))
         if number == len(self._states):
             self._states.append(after)
-        self._steps[state << 21 | ord(character)] = number, piece
         return number, piece
 
     def stream(self, characters: Iterable[str]) -> Iterator[int]:
@@ -106,7 +107,10 @@ class PieceCoder:
         """
         state, ends, steps, full = 0, [""], self._steps, 4 * self.longest
         for character in characters:
-            state, piece = steps.get(state << 21 | ord(character)) or self._step(state, character)
+            key = state << 21 | ord(character)
+            if key not in steps:
+                steps[key] = self._step(state, character)
+            state, piece = steps[key]
             ends.append(piece)
             if len(ends) > full:
                 done, ids = self._converged(ends)
@@ -134,7 +138,7 @@ class PieceCoder:
 
     def _learn(self, keys: np.ndarray) -> None:
         """Work out the steps ``keys`` (state and character) and add them to the table."""
-        steps = [self._steps.get(key) or self._step(key >> 21, chr(key & 0x1FFFFF)) for key in keys.tolist()]
+        steps = [self._step(key >> 21, chr(key & 0x1FFFFF)) for key in keys.tolist()]
         numbers = []
         for _, piece in steps:
             number = self._piece_numbers.setdefault(piece, len(self._lengths))
@@ -243,8 +247,17 @@ def _values(ids: pa.ListScalar) -> np.ndarray | None:
 def encode_documents(spark: SparkSession, root: str, model: str | None = None) -> DataFrame:
     """The ids of every document, and the SHA-256 of the text that they decode to."""
     model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    encoded = encode_texts(read_table(spark, root, "documents").select("doc_id", "text"), model)
-    decoded = decode_texts(encoded.select("doc_id", "ids"), model)
-    return decoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_ids"), "ids", F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256")
-    )
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = piece_coder(model)
+        for batch in small_batches(batches, "text"):
+            ids, bounds = coder.encode(batch.column("text"))
+            texts = [coder.decode(ids[a:b].tolist()) for a, b in zip(bounds, bounds[1:])]
+            digests = [hashlib.sha256(text.encode()).hexdigest() for text in texts]
+            lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids))
+            columns = [batch.column("doc_id"), pa.array(np.diff(bounds)), lists, pa.array(digests, pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_ids", "ids", "decoded_sha256"])
+
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.mapInArrow(code, f"doc_id {kind}, n_ids long, ids array<int>, decoded_sha256 string")
