@@ -56,12 +56,12 @@ def calendar_lag_growth(
     """Growth against the same calendar month ``months`` earlier; NULL without such a row.
 
     A range frame on the month ordinal picks exactly the row ``months``
-    earlier, so gaps never shift the base. Each series must hold at most one
-    row per month.
+    earlier, so gaps never shift the base. Of several rows in that month the
+    one with the earliest date is the base.
     """
     ordinal = month_ordinal(F.col(date_col))
     w = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy(ordinal)
-    base = F.first(F.col(value)).over(w.rangeBetween(-months, -months))
+    base = F.min(F.struct(date_col, value)).over(w.rangeBetween(-months, -months))[value]
     return df.withColumn(out, round_half_away(pct_change(F.col(value), base), decimals))
 
 

@@ -13,7 +13,7 @@ import pytest
 
 from pricewell.functions.segments import best_divisions
 from pricewell.functions.smoothing import forecast
-from pricewell.operators.timeseries import rolling_median, value_in_force
+from pricewell.operators.timeseries import calendar_lag_growth, rolling_median, value_in_force
 from pricewell.plans import breaks, conformed, contributions, forecast as forecasts, pass_through, quartiles
 
 
@@ -31,6 +31,13 @@ def test_rolling_median_counts_readings_not_dates(spark):
     assert {(r["s"], r["d"]): r["expected"] for r in found} == pytest.approx(expected)
 
 
+def test_calendar_growth_starts_from_the_earliest_reading_of_a_month(spark):
+    rows = [("a", datetime.date(2020, 1, 20), 50.0), ("a", datetime.date(2020, 1, 3), 100.0), ("a", datetime.date(2021, 1, 9), 110.0)]
+    for order in (rows, rows[::-1]):
+        found = calendar_lag_growth(spark.createDataFrame(order, "s string, d date, v double").coalesce(1), ["s"], "d", "v").collect()
+        assert [r["yoy_pct"] for r in found if r["d"].year == 2021] == [10.0]
+
+
 def test_a_weight_applies_until_the_next_one(spark):
     levels = spark.createDataFrame([("a", month(k), k) for k in range(6)] + [("b", month(9), 1), (None, month(3), 1)], "s string, d date, n int")
     weights = spark.createDataFrame([("a", month(1), 10.0), ("a", month(4), 20.0), ("b", month(10), 5.0), (None, month(0), 7.0)], "s string, d date, w double")
