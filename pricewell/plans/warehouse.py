@@ -34,6 +34,23 @@ SORT_KEYS = {
     "marts.transport_vs_fuel": ("month_date",),
 }
 
+# What identifies a row of each table made from the raw layer.
+ROW_KEYS = {
+    "clean.fuel_price": ("price_date",),
+    "clean.cpi_national": ("month_date", "division_code"),
+    "clean.cpi_state": ("month_date", "state_name", "division_code"),
+    "marts.dim_date": ("date_key",),
+    "marts.dim_division": ("division_code",),
+    "marts.dim_state": ("state_name",),
+    "marts.fact_cpi_national": ("date_key", "division_code"),
+    "marts.fact_cpi_state": ("date_key", "state_key", "division_code"),
+    "marts.fact_fuel_price": ("date_key",),
+    "marts.cpi_yoy_national": ("month_date", "division_code"),
+    "marts.cpi_yoy_state": ("month_date", "state_name"),
+    "marts.fuel_monthly": ("month_date",),
+    "marts.transport_vs_fuel": ("month_date",),
+}
+
 LAYERS = {
     "raw": ("fuelprice", "cpi_headline", "cpi_state"),
     "clean": ("fuel_price", "cpi_national", "cpi_state"),
@@ -86,7 +103,7 @@ class Warehouse:
                 "clean.cpi_state": lambda: clean.clean_cpi_state_df(t["raw.cpi_state"]),
             }
         )
-        t.makers |= {f"marts.{name}": make for wave in _mart_waves(spark, t) for name, make in wave.items()}
+        t.makers |= {f"marts.{name}": make for wave in mart_waves(spark, t) for name, make in wave.items()}
         # These two list values that deduplication keeps, so they need not wait for it.
         t.makers |= {
             "marts.dim_date": lambda: star.dim_date(spark, root),
@@ -98,14 +115,14 @@ class Warehouse:
     def read(cls, spark: SparkSession, path: str) -> Warehouse:
         return cls(
             {
-                f"{layer}.{name}": spark.read.parquet(f"{path}/{layer}/{name}")
+                f"{layer}.{name}": read_stored(spark, f"{path}/{layer}/{name}")
                 for layer, names in LAYERS.items()
                 for name in names
             }
         )
 
 
-def _mart_waves(spark: SparkSession, t: dict[str, DataFrame]) -> list[dict[str, Callable[[], DataFrame]]]:
+def mart_waves(spark: SparkSession, t: dict[str, DataFrame]) -> list[dict[str, Callable[[], DataFrame]]]:
     """The marts in dependency order: every table of a wave needs only earlier waves."""
     return [
         {
@@ -141,26 +158,24 @@ def build_warehouse(
 
     ``raw`` makes the three tables of the raw layer by name; the others follow from them.
 
-    Tables of one layer (or one dependency wave of the marts) are independent,
-    so their writes run as concurrent Spark jobs; each later wave reads the
-    stored tables of earlier ones. Every table is written with ``overwrite``,
-    so a rerun after a stop rewrites every table from the feeds and ends with
-    the same contents.
+    Each layer reads the stored tables of the one before. Every table is written
+    with ``overwrite``, so a rerun after a stop rewrites every table from the
+    feeds and ends with the same contents. The catalog names no table of the
+    layers until it is written, so a stopped build can't pass for a whole one.
     """
+    for layer, names in LAYERS.items():
+        if spark.catalog.databaseExists(layer):
+            for name in names:
+                spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
 
-    def store(layer: str, name: str, df: DataFrame) -> DataFrame:
-        target = f"{path}/{layer}/{name}"
-        write_table(df, target, sort_by=SORT_KEYS.get(f"{layer}.{name}", ()))
-        register_table(spark, layer, name, target)
-        return spark.read.parquet(target)
+    t: dict[str, DataFrame] = {}
 
     def run_wave(layer: str, wave: dict[str, Callable[[], DataFrame]]) -> None:
-        with ThreadPoolExecutor(max_workers=concurrent_writes) as pool:
-            futures = {name: pool.submit(lambda n=name, m=make: store(layer, n, m())) for name, make in wave.items()}
-            for name, future in futures.items():
-                t[f"{layer}.{name}"] = future.result()
+        stored = store_tables(spark, path, layer, wave, concurrent_writes)
+        for name in stored:
+            register_table(spark, layer, name, f"{path}/{layer}/{name}")
+        t.update({f"{layer}.{name}": df for name, df in stored.items()})
 
-    t: dict[str, DataFrame] = {}
     run_wave("raw", raw)
     run_wave(
         "clean",
@@ -170,11 +185,31 @@ def build_warehouse(
             "cpi_state": lambda: clean.clean_cpi_state_df(t["raw.cpi_state"]),
         },
     )
-    for wave in _mart_waves(spark, t):
+    for wave in mart_waves(spark, t):
         run_wave("marts", wave)
     return Warehouse(t)
 
 
+def read_stored(spark: SparkSession, target: str) -> DataFrame:
+    """A stored table with the folders that later releases added to it."""
+    return spark.read.option("recursiveFileLookup", "true").parquet(target)
+
+
+def store_tables(
+    spark: SparkSession, path: str, layer: str, wave: dict[str, Callable[[], DataFrame]], concurrent_writes: int = 4
+) -> dict[str, DataFrame]:
+    """Write tables that don't need each other as concurrent Spark jobs; return them as stored."""
+
+    def store(name: str, make: Callable[[], DataFrame]) -> DataFrame:
+        target = f"{path}/{layer}/{name}"
+        write_table(make(), target, sort_by=SORT_KEYS.get(f"{layer}.{name}", ()))
+        return read_stored(spark, target)
+
+    with ThreadPoolExecutor(max_workers=concurrent_writes) as pool:
+        futures = {name: pool.submit(store, name, make) for name, make in wave.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def register_table(spark: SparkSession, layer: str, name: str, target: str) -> None:
     """Point the catalog's ``layer.name`` at the stored table (an external table).
 
@@ -186,7 +221,7 @@ def register_table(spark: SparkSession, layer: str, name: str, target: str) -> N
     qualified = f"{layer}.{name}"
     if spark.catalog.tableExists(qualified):
         spark.sql(f"DROP TABLE {qualified}")
-    spark.catalog.createTable(qualified, path=target, source="parquet")
+    spark.catalog.createTable(qualified, path=target, source="parquet", recursiveFileLookup="true")
 
 
 def catalog_warehouse(spark: SparkSession) -> Warehouse | None:
@@ -233,18 +268,25 @@ def warehouse_build(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _built_from(spark: SparkSession, found: Warehouse, root: str) -> bool:
-    """Whether the catalog's warehouse is the one stored for ``root``."""
-    probe = found.tables.get("raw.cpi_state")
-    if probe is None:
-        return False
-    files = probe.inputFiles()
-    return bool(files) and all(warehouse_path(spark, root) in f for f in files[:1])
+    """Whether every table in the catalog is stored where the build for ``root`` puts it."""
+
+    def location(table: str) -> str:
+        described = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()
+        return described["data_type"] if described else ""
+
+    expected = [(layer, name) for layer, names in LAYERS.items() for name in names]
+    return all(
+        f"{layer}.{name}" in found.tables
+        and location(f"{layer}.{name}").endswith(f"/warehouse/{source_tag(root)}/{layer}/{name}")
+        for layer, name in expected
+    )
 
 
 def warehouse_inventory(spark: SparkSession, root: str) -> DataFrame:
     """List the tables found in the raw, clean and marts databases.
 
-    When the session's catalog holds no warehouse yet, it is built first.
+    When the session's catalog does not hold the whole warehouse of these feeds,
+    because none was built, a build stopped or another followed, it is built first.
     """
     found = catalog_warehouse(spark)
     if found is None or not _built_from(spark, found, root):

@@ -55,6 +55,13 @@ def source_tag(root: str) -> str:
     return hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:12]
 
 
+def compact_file_count(spark: SparkSession, *folders: str, file_bytes: int = 128 << 20) -> int:
+    """How many files of about ``file_bytes`` the data stored in ``folders`` fills."""
+    # Only the files' lengths are looked at, not their contents.
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(folders))
+    return max(1, -(-(files.agg({"length": "sum"}).first()[0] or 0) // file_bytes))
+
+
 def write_table(
     df: DataFrame, path: str, partition_by: tuple[str, ...] = (), sort_by: tuple[str, ...] = ()
 ) -> None:
