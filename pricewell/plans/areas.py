@@ -187,12 +187,16 @@ def series_gap_report_df(fact_national: DataFrame, clean_state: DataFrame) -> Da
 # --- Queries over the raw feeds ------------------------------------------------
 
 
-def state_explorer(spark: SparkSession, root: str) -> DataFrame:
-    """Growth since 2018 of the areas that are highest and lowest in the newest month."""
+def state_explorer(
+    spark: SparkSession, root: str, names: Sequence[str] | None = None, start_year: int = EXPLORER_START_YEAR
+) -> DataFrame:
+    """Growth of chosen areas from a chosen year on; without names, of the newest month's highest and lowest."""
     raw = feeds.cpi_state(spark, root)
     yoy = marts.cpi_yoy_state_df(clean.clean_cpi_state_df(raw))
+    if names:
+        return state_explorer_df(yoy, names, start_year)
     extremes = report.state_extremes_df(report.state_latest_df(yoy, marts.newest_state_month(raw)))
-    return state_explorer_df(yoy, extremes.select(F.col("label").alias("state_name")))
+    return state_explorer_df(yoy, extremes.select(F.col("label").alias("state_name")), start_year)
 
 
 def state_rank_history(spark: SparkSession, root: str) -> DataFrame:

@@ -314,9 +314,11 @@ def division_list(spark: SparkSession, root: str) -> DataFrame:
     return division_list_df(marts.cpi_yoy_national(spark, root))
 
 
-def division_explorer(spark: SparkSession, root: str) -> DataFrame:
-    """Growth of the default divisions from the default start year."""
-    return division_explorer_df(marts.cpi_yoy_national(spark, root))
+def division_explorer(
+    spark: SparkSession, root: str, names: Sequence[str] = EXPLORER_DIVISIONS, start_year: int = EXPLORER_START_YEAR
+) -> DataFrame:
+    """Growth of chosen divisions from a chosen year on."""
+    return division_explorer_df(marts.cpi_yoy_national(spark, root), names, start_year)
 
 
 def fuel_price_history(spark: SparkSession, root: str) -> DataFrame:
