@@ -5,7 +5,8 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from pricewell.llm import chat, near_dups, neighbours
+from pricewell.llm import chat, lm_scoring, near_dups, neighbours
+from pricewell.llm.attention import CLASSES, STRETCH, AttentionModel
 from pricewell.llm.components import connected_components
 
 
@@ -63,3 +64,24 @@ def test_components_of_paths_and_stars(spark):
     assert {r["node"]: r["component"] for r in found} == (
         dict.fromkeys(range(41), 0) | dict.fromkeys((100, 150, 200), 100) | dict.fromkeys(range(1000, 1030), 1000)
     )
+
+
+def test_language_model_learns_from_every_training_word():
+    ids = np.random.default_rng(3).integers(0, 200, 50_000).astype(np.uint16)
+    rows = lm_scoring._stretches(ids)
+    learnt = rows[:, 1:].ravel()
+    assert (learnt[: len(ids)] == ids).all() and (learnt[len(ids) :] == lm_scoring.END).all()
+    assert (rows[1:, 0] == rows[:-1, -1]).all() and len(lm_scoring._stretches(ids[:0])) == 0
+
+    class Recorded(np.ndarray):
+        def __getitem__(self, at):
+            seen.append(np.asarray(at))
+            return np.asarray(self)[at]
+
+    seen, number = [], np.arange(len(rows))[:, None].repeat(STRETCH, 1)
+    model = AttentionModel(np.arange(len(rows)) % CLASSES, np.ones(len(rows)), 0)
+    model.classes = model.classes.view(Recorded)
+    for turn in range(4):
+        model.train(number, turn / 4, 1 / 4, least_steps=1)
+    used = np.concatenate(seen)[:, 0]
+    assert set(used.tolist()) == set(range(len(rows))) and len(used) < len(rows) + 4 * 64
