@@ -85,3 +85,12 @@ def test_language_model_learns_from_every_training_word():
         model.train(number, turn / 4, 1 / 4, least_steps=1)
     used = np.concatenate(seen)[:, 0]
     assert set(used.tolist()) == set(range(len(rows))) and len(used) < len(rows) + 4 * 64
+
+
+def test_near_duplicates_pass_no_table_through_the_driver(spark):
+    """The texts are made up for the test."""
+    words = [f"word{i}" for i in range(60)]
+    table = [(1, " ".join(words)), (2, " ".join(words[:-1])), (3, "something else"), (4, None)]
+    found = near_dups.near_duplicates(spark.createDataFrame(table, "doc_id long, text string"))
+    assert {r["doc_id"]: r["class_id"] for r in found.collect()} == {1: 1, 2: 1, 3: 3, 4: 4}
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
