@@ -21,10 +21,10 @@ from pricewell.sources import feeds
 from pricewell.sources.storage import output_dir, source_tag, write_table
 
 # Date column of each stored table, sorted within files for row-group skipping.
+# ``clean.cpi_state`` comes sorted from ``clean.least_cpi_state``.
 SORT_KEYS = {
     "clean.fuel_price": ("price_date",),
     "clean.cpi_national": ("month_date",),
-    "clean.cpi_state": ("month_date",),
     "marts.fact_cpi_national": ("date_key",),
     "marts.fact_cpi_state": ("date_key",),
     "marts.fact_fuel_price": ("date_key",),
@@ -182,7 +182,7 @@ def build_warehouse(
         {
             "fuel_price": lambda: clean.clean_fuel_price_df(t["raw.fuelprice"]),
             "cpi_national": lambda: clean.clean_cpi_national_df(t["raw.cpi_headline"]),
-            "cpi_state": lambda: clean.clean_cpi_state_df(t["raw.cpi_state"]),
+            "cpi_state": lambda: clean.least_cpi_state(clean.typed_cpi_state(t["raw.cpi_state"])),
         },
     )
     for wave in mart_waves(spark, t):

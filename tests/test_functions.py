@@ -19,6 +19,8 @@ from pricewell.functions.columns import (
     round_half_away,
     strip_space_separators,
 )
+from pricewell.operators import cleaning
+from pricewell.plans import clean
 
 
 def _round_ref(x: float, decimals: int) -> float:
@@ -127,3 +129,19 @@ def test_labels_round_before_formatting(spark):
     assert pct == ["+0.3%", "+0.0%", "+3.0%", "-1.3%", "n/a"]
     price = [r[0] for r in df.select(price_label(F.col("v"))).collect()]
     assert price == ["RM 0.25", "RM -0.04", "RM 2.95", "RM -1.25", "n/a"]
+
+
+def test_values_side_by_side_give_the_same_rows_with_fewer_to_shuffle(spark):
+    table = [(k, part, float(v)) for k in ("a", "b", None) for part in ("x", "y", "new", None) for v in (3, 1, 2)]
+    df = spark.createDataFrame([*table, ("c", "x", 5.0)], "k string, part string, v double")
+    packed = cleaning.keep_min_side_by_side(df, ["k"], "part", ["x", "y", "z"], "v")
+    key = lambda row: tuple((x is None, x) for x in row)
+    assert sorted(packed.collect(), key=key) == sorted(cleaning.keep_min_per_key(df, ["k", "part"], "v").collect(), key=key)
+    typed = spark.range(1400).selectExpr(
+        "date'2020-01-01' as month_date", "concat('area ', id div 14) as state_name",
+        "case id % 14 when 0 then 'overall' else lpad(id % 14, 2, '0') end as division_code", "100D + id as cpi_index",
+    )
+    least = clean.least_cpi_state(typed)
+    assert len(least.collect()) == 1400
+    keys = least._jdf.queryExecution().executedPlan().toString().split("hashpartitioning(")[1].split("ENSURE")[0]
+    assert "state_name" in keys and "division_code" not in keys
