@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewell.plans import clean
+from pricewell.sources import feeds
 from pricewell.sources.storage import output_dir, source_tag, write_table
 
 #: White space of every kind: tabs, line breaks and no-break spaces too.
@@ -45,7 +46,7 @@ def spellings_path(spark: SparkSession, root: str) -> str:
 
 def conformed_state_cpi(spark: SparkSession, root: str) -> DataFrame:
     """Area CPI with one name per area; the names chosen are stored as a table of their own."""
-    cleaned, path = clean.clean_cpi_state(spark, root), spellings_path(spark, root)
+    cleaned, path = clean.least_cpi_state(clean.typed_cpi_state(feeds.cpi_state(spark, root))), spellings_path(spark, root)
     write_table(spellings_df(cleaned), path)
     return conform_areas(cleaned, spark.read.parquet(path))
 
