@@ -10,13 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewell.plans import clean, star
+from pricewell.sources import feeds
 
 SERIES = ["state_name", "division_code"]
 
 
-def area_levels(spark: SparkSession, root: str) -> DataFrame:
-    """date_key, state_name, division_code and cpi_index of every area."""
-    known = clean.clean_cpi_state(spark, root).where(star.known_division())
+def area_levels(spark: SparkSession, root: str, division: str | None = None) -> DataFrame:
+    """date_key, state_name, division_code and cpi_index of every area, of one ``division`` or all known ones."""
+    if division is None:
+        typed = clean.typed_cpi_state(feeds.cpi_state(spark, root))
+        known = clean.least_cpi_state(typed.where(star.known_division()))
+    else:
+        known = clean.clean_cpi_state(spark, root).where(F.col("division_code") == division)
     return known.withColumnRenamed("month_date", "date_key")
 
 
@@ -26,9 +31,12 @@ def national_levels(spark: SparkSession, root: str) -> DataFrame:
     return facts.select("date_key", F.lit(None).cast("string").alias("state_name"), "division_code", "cpi_index")
 
 
-def all_levels(spark: SparkSession, root: str) -> DataFrame:
-    """National and area levels together."""
-    return area_levels(spark, root).unionByName(national_levels(spark, root))
+def all_levels(spark: SparkSession, root: str, division: str | None = None) -> DataFrame:
+    """National and area levels together, of one ``division`` or all known ones."""
+    national = national_levels(spark, root)
+    if division is not None:
+        national = national.where(F.col("division_code") == division)
+    return area_levels(spark, root, division).unionByName(national)
 
 
 # DuckDB SQL over the raw feeds.

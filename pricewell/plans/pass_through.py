@@ -59,7 +59,7 @@ def fit_areas(areas: DataFrame) -> DataFrame:
 
 def fuel_pass_through(spark: SparkSession, root: str) -> DataFrame:
     """Effect of RON97 price changes on transport prices over four months, for the nation and every area."""
-    transport = usual_levels(levels.all_levels(spark, root).where(F.col("division_code") == TRANSPORT))
+    transport = usual_levels(levels.all_levels(spark, root, TRANSPORT))
     monthly = first_in_month(transport, ["state_name"], "date_key", "cpi_index")
     changes = monthly_growth(monthly, ["state_name"], "cpi_index")
     prices = marts.fuel_monthly(spark, root).where("ron97_rm is not null").select("month_date", "ron97_rm")
