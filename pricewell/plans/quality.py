@@ -13,6 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricewell.operators.cleaning import count_side_by_side
 from pricewell.operators.timeseries import series_breaks
 from pricewell.plans import star
 from pricewell.plans.warehouse import Warehouse, build_warehouse, raw_feeds, warehouse_path
@@ -82,7 +83,10 @@ def check_unmapped_codes(w: Warehouse) -> DataFrame:
 def check_unique_keys(w: Warehouse, keys: Mapping[str, tuple[str, ...]] = UNIQUE_KEYS) -> DataFrame:
     parts = []
     for t, cols in keys.items():
-        per_key = w[t].groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+        if cols[-1] == "division_code":
+            per_key = count_side_by_side(w[t], cols[:-1], cols[-1], star.DIVISION_CODES, "_n")
+        else:
+            per_key = w[t].groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
         parts.append(
             _result(count_where(per_key, F.col("_n") > 1), "unique_keys", t, F.col("observed") == 0)
         )

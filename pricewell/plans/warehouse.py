@@ -21,12 +21,12 @@ from pricewell.sources import feeds
 from pricewell.sources.storage import output_dir, source_tag, write_table
 
 # Date column of each stored table, sorted within files for row-group skipping.
-# ``clean.cpi_state`` comes sorted from ``clean.least_cpi_state``.
+# ``clean.cpi_state`` comes sorted from ``clean.least_cpi_state``, and ``marts.fact_cpi_state``
+# keeps its order: a task may read tens of millions of these well-packed rows, too many to sort.
 SORT_KEYS = {
     "clean.fuel_price": ("price_date",),
     "clean.cpi_national": ("month_date",),
     "marts.fact_cpi_national": ("date_key",),
-    "marts.fact_cpi_state": ("date_key",),
     "marts.fact_fuel_price": ("date_key",),
     "marts.cpi_yoy_national": ("month_date",),
     "marts.cpi_yoy_state": ("month_date",),
