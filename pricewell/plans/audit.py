@@ -23,7 +23,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricewell.functions.columns import strict_date, strip_space_separators
+from pricewell.operators.cleaning import drop_most_single_rows
 from pricewell.plans import clean
+from pricewell.plans.divisions import DIVISION_CODES
 from pricewell.sources import feeds
 from pricewell.sources.storage import output_dir, source_tag, write_table
 
@@ -90,6 +92,14 @@ def _reason(rules: FeedRules) -> Column:
     return expr
 
 
+def _maybe_repeated(keyed: DataFrame, rules: FeedRules) -> DataFrame:
+    """``keyed`` without most rows that share their key with no other; the small feeds stay whole."""
+    if rules.feed != "cpi_state":
+        return keyed
+    *keys, division = [k for k, _ in rules.keys]
+    return drop_most_single_rows(keyed, keys, division, DIVISION_CODES)
+
+
 def expand_copies(df: DataFrame, count_col: str, chunk: int = EXPAND_CHUNK) -> DataFrame:
     """Repeat each row ``count_col`` times, spreading large counts over tasks."""
     n_chunks = F.ceil(F.col(count_col) / F.lit(chunk)).cast("int")
@@ -111,7 +121,9 @@ def dropped_rows(raw: DataFrame, rules: FeedRules) -> DataFrame:
 
     passing = tagged.where(F.col("reason").isNull()).drop("reason")
     key_names = [k for k, _ in rules.keys]
-    variants = passing.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    # A row that is alone with its key is the one kept.
+    repeated = _maybe_repeated(passing.select("*", *[expr.alias(k) for k, expr in rules.keys]), rules)
+    variants = repeated.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     variants = variants.select(*cols, "_copies", *[expr.alias(k) for k, expr in rules.keys])
     # Copies are already collapsed, so each key holds only its distinct raw versions.
     order = [*[w.asc_nulls_first() for w in rules.winner], *[F.col(c).asc_nulls_first() for c in cols]]
