@@ -171,22 +171,22 @@ def clean_quarantine(spark: SparkSession, root: str) -> DataFrame:
 def raw_repeat_profile(df: DataFrame, rules: FeedRules) -> DataFrame:
     """One row: rows, exact repeats and repeated natural keys of one feed.
 
-    Identical rows collapse into (row, copies) variants, variants roll up per
-    natural key, and one last aggregate reads all three counts off that small
-    table: the feed is scanned and shuffled once.
+    Rows that are alone with their natural key are only counted. The others
+    collapse into (row, copies) variants where they are identical, variants
+    roll up per natural key, and one last aggregate reads the counts of repeats
+    off that small table.
     """
     cols = df.columns
-    variants = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     has_key = F.col("date").isNotNull()
     if rules.feed == "fuelprice":
         has_key = has_key & (F.col("series_type").isNull() | (F.col("series_type") == F.lit("level")))
     if rules.feed == "cpi_state":
         has_key = has_key & F.col("state").isNotNull()
     key_names = [k for k, _ in rules.keys]
+    keys = [F.when(has_key, expr).alias(k) for k, expr in rules.keys]
+    variants = _maybe_repeated(df.select("*", *keys), rules).groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     per_key = (
-        variants.select(
-            has_key.alias("_has_key"), *[F.when(has_key, expr).alias(k) for k, expr in rules.keys], "_copies"
-        )
+        variants.select(has_key.alias("_has_key"), *keys, "_copies")
         .groupBy("_has_key", *key_names)
         .agg(F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_variants"))
     )
@@ -197,7 +197,7 @@ def raw_repeat_profile(df: DataFrame, rules: FeedRules) -> DataFrame:
     )
     return totals.select(
         F.lit(rules.feed).alias("feed"),
-        F.col("_rows").cast("long").alias("n_rows"),
+        df.select(F.count(F.lit(1))).scalar().alias("n_rows"),
         (F.col("_rows") - F.col("_variants")).cast("long").alias("n_exact_repeats"),
         F.col("_repeated").cast("long").alias("n_repeated_keys"),
     )
