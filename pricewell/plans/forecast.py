@@ -69,7 +69,7 @@ def state_cpi_forecast(spark: SparkSession, root: str) -> DataFrame:
 
     Series with fewer than 24 months before the backtest have none.
     """
-    monthly = first_in_month(levels.area_levels(spark, root), levels.SERIES, "date_key", "cpi_index")
+    monthly = first_in_month(levels.area_levels(spark, root, whole_areas=True), levels.SERIES, "date_key", "cpi_index")
     # Cleaning keeps every month, so the newest one is found without it.
     typed = clean.typed_cpi_state(feeds.cpi_state(spark, root)).where(star.known_division())
     newest = typed.select(F.max(F.trunc("month_date", "month"))).scalar()

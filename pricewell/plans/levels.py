@@ -15,11 +15,15 @@ from pricewell.sources import feeds
 SERIES = ["state_name", "division_code"]
 
 
-def area_levels(spark: SparkSession, root: str, division: str | None = None) -> DataFrame:
-    """date_key, state_name, division_code and cpi_index of every area, of one ``division`` or all known ones."""
+def area_levels(spark: SparkSession, root: str, division: str | None = None, whole_areas: bool = False) -> DataFrame:
+    """date_key, state_name, division_code and cpi_index of every area, of one ``division`` or all known ones.
+
+    With ``whole_areas``, all divisions come with each area in one task, so
+    that steps on single series need no shuffle of their own.
+    """
     if division is None:
         typed = clean.typed_cpi_state(feeds.cpi_state(spark, root))
-        known = clean.least_cpi_state(typed.where(star.known_division()))
+        known = clean.least_cpi_state(typed.where(star.known_division()), ["state_name"] if whole_areas else [])
     else:
         known = clean.clean_cpi_state(spark, root).where(F.col("division_code") == division)
     return known.withColumnRenamed("month_date", "date_key")
