@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pricewell.operators.cleaning import count_side_by_side, drop_most_single_rows
-from pricewell.plans import audit, clean, forecast, quality
+from pricewell.plans import audit, clean, forecast, incremental, quality
 from pricewell.plans.warehouse import Warehouse
+from pricewell.sources import feeds
 
 
 def plan(df) -> str:
@@ -55,3 +56,12 @@ def test_repeats_are_profiled_among_repeated_keys(spark):
 def test_forecast_shuffles_areas_not_series(spark, small_root):
     exchanges = [line for line in plan(forecast.state_cpi_forecast(spark, small_root)).splitlines() if "Exchange hashpartitioning" in line]
     assert exchanges and not any("division_code" in line for line in exchanges)
+
+
+def test_merged_batches_are_read_with_divisions_side_by_side(spark, small_root, scratch):
+    table = f"{scratch}/side-by-side"
+    raw = feeds.cpi_state(spark, small_root)
+    incremental.merge_batch(table, raw)
+    merged = incremental.read_clean_table(spark, table)
+    assert "division_code" not in "".join(line for line in plan(merged).splitlines() if "Exchange hashpartitioning" in line)
+    assert merged.exceptAll(clean.clean_cpi_state_df(raw)).isEmpty() and merged.count() == clean.clean_cpi_state_df(raw).count()
