@@ -10,6 +10,7 @@ from statistics import median
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pricewell.functions.segments import best_divisions
 from pricewell.functions.smoothing import forecast
@@ -168,3 +169,22 @@ def test_quartiles_of_batches_in_any_order(spark, scratch):
             ranks = [k for k, v in enumerate(plausible, 1) if v == row[name]]
             assert min(abs(rank - math.ceil(q * len(plausible))) for rank in ranks) <= math.ceil(0.01 * len(plausible))
     assert quartiles.level_quartiles(spark, f"{scratch}/nothing").count() == 0
+
+
+def test_a_batch_of_many_months_is_summarised_without_sorting_its_readings(spark, scratch):
+    setting = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
+
+    @F.udf("double")
+    def groups_in_memory(_):
+        from pyspark import TaskContext
+
+        return min(500.0, float(TaskContext.get().getLocalProperty(setting) or 128))
+
+    # Made up for the test: 300 months whose only level is the number of groups a task holds before it sorts, up to 500.
+    months = spark.range(300).select(F.expr("string(add_months(date'2000-01-01', int(id)))").alias("date"), F.lit("A").alias("state"))
+    before = spark.conf.get(setting)
+    path = f"{scratch}/many-months"
+    quartiles.add_batch(spark, path, "0", months.select("*", F.lit("01").alias("division"), groups_in_memory("date").alias("index")))
+    rows = quartiles.level_quartiles(spark, path).collect()
+    assert len(rows) == 300 and all(r.p50 > 300 for r in rows)
+    assert spark.conf.get(setting) == before
