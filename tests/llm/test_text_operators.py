@@ -110,6 +110,27 @@ def test_special_tokens_count_in_their_own_case_only():
         ]
 
 
+def test_encoding_needs_little_memory_for_many_different_words():
+    import tracemalloc
+
+    import pyarrow as pa
+
+    from pricewell.llm.tokens import WordEncoder
+
+    # Made-up words: numbers spelled in letters.
+    letters = str.maketrans("0123456789", "etaoinshrd")
+    words = [str(n).translate(letters) for n in range(10**6, 10**6 + 120_000)]
+    texts = pa.array([" ".join(words[n : n + 100]) for n in range(0, len(words), 100)])
+    encoder = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    tracemalloc.start()
+    try:
+        encoder.encode(texts)
+        _, most = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert most < 40 * texts.nbytes
+
+
 def test_repeated_passages_are_cut(docs, rows, no_docs):
     first, texts = {}, []
     for row in rows:
